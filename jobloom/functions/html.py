@@ -1,0 +1,150 @@
+"""A small, forgiving HTML element tree over the standard library tokenizer.
+
+Captured pages are untidy: unclosed and stray end tags, void elements,
+comments, entities and scripts that contain markup.  The rules here are the
+usual forgiving ones: a void element closes itself, an end tag closes the
+nearest open element of that name (and everything opened inside it), an end
+tag with no open match is ignored, and whatever is open at the end of input
+is closed.  Script and style bodies are raw text, never markup.
+
+This is a per-page helper used inside Arrow-batched Spark tasks; it does no
+I/O and keeps no state between pages.
+"""
+
+from __future__ import annotations
+
+from html.parser import HTMLParser
+from typing import Callable, Iterator, List, Optional
+
+VOID = frozenset(
+    "area base br col embed hr img input link meta param source track wbr "
+    "basefont bgsound command frame image isindex keygen menuitem nextid spacer".split()
+)
+RAW_TEXT = frozenset(("script", "style"))
+
+
+class Comment(str):
+    """A comment node's text."""
+
+
+class Element:
+    __slots__ = ("tag", "attrs", "children", "parent")
+
+    def __init__(self, tag: str, attrs: dict, parent: Optional["Element"]):
+        self.tag = tag
+        self.attrs = attrs
+        self.children: List = []
+        self.parent = parent
+
+    # -- attributes ---------------------------------------------------------
+    def get(self, name: str, default=None):
+        return self.attrs.get(name, default)
+
+    def classes(self) -> List[str]:
+        return (self.attrs.get("class") or "").split()
+
+    def has_class(self, name: str) -> bool:
+        return name in self.classes()
+
+    # -- navigation ---------------------------------------------------------
+    def iter(self) -> Iterator["Element"]:
+        """Descendant elements in document order (self excluded), iteratively."""
+        stack = list(reversed(self.children))
+        while stack:
+            node = stack.pop()
+            if isinstance(node, Element):
+                yield node
+                stack.extend(reversed(node.children))
+
+    def find_all(self, pred: Callable[["Element"], bool]) -> Iterator["Element"]:
+        return (e for e in self.iter() if pred(e))
+
+    def find(self, pred: Callable[["Element"], bool]) -> Optional["Element"]:
+        return next(self.find_all(pred), None)
+
+    # -- text ---------------------------------------------------------------
+    def strings(self) -> Iterator[str]:
+        """Text nodes below this element; comments, scripts and styles left out."""
+        stack = list(reversed(self.children))
+        while stack:
+            node = stack.pop()
+            if isinstance(node, Element):
+                if node.tag not in RAW_TEXT:
+                    stack.extend(reversed(node.children))
+            elif not isinstance(node, Comment):
+                yield node
+
+    def text(self, sep: str = "") -> str:
+        """Stripped, non-empty text nodes joined by ``sep``."""
+        return sep.join(s for s in (t.strip() for t in self.strings()) if s)
+
+    def raw_text(self) -> str:
+        """The unparsed body of a script or style element."""
+        return "".join(c for c in self.children if isinstance(c, str) and not isinstance(c, Comment))
+
+
+def is_tag(tag: str, cls: Optional[str] = None, id_: Optional[str] = None):
+    """A predicate: element name, optionally a class token and an exact id."""
+    def pred(e: Element) -> bool:
+        return (e.tag == tag and (cls is None or e.has_class(cls))
+                and (id_ is None or e.attrs.get("id") == id_))
+    return pred
+
+
+def node_text(node, sep: str = "") -> str:
+    """Text of an element, or the stripped text of a text node; comments give ''."""
+    if isinstance(node, Element):
+        return "" if node.tag in RAW_TEXT else node.text(sep)
+    if isinstance(node, Comment):
+        return ""
+    return node.strip()
+
+
+class _Builder(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.root = Element("[document]", {}, None)
+        self.open: List[Element] = [self.root]
+
+    def handle_starttag(self, tag, attrs):
+        cur = self.open[-1]
+        # A repeated attribute keeps its last value.
+        el = Element(tag, {k: ("" if v is None else v) for k, v in attrs}, cur)
+        cur.children.append(el)
+        if tag not in VOID:
+            self.open.append(el)
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.handle_endtag(tag)
+
+    def handle_endtag(self, tag):
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag == tag:
+                del self.open[i:]
+                return
+
+    def handle_data(self, data):
+        if data:
+            self.open[-1].children.append(data)
+
+    def handle_comment(self, data):
+        self.open[-1].children.append(Comment(data))
+
+
+def parse(html: str) -> Element:
+    """Parse a page into an element tree rooted at a document node."""
+    b = _Builder()
+    try:
+        b.feed(html)
+        b.close()
+    except Exception:
+        # A tokenizer failure keeps the tree built so far.
+        pass
+    return b.root
+
+
+def fragment_text(markup: str, sep: str = " ") -> str:
+    """Text of an HTML fragment: tags removed, stripped pieces joined by ``sep``."""
+    return parse(markup).text(sep)
