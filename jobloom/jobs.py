@@ -521,3 +521,36 @@ def catch_up_description_store(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_plan.catch_up(spark, _t(spark, folder, "staged_listings"), root,
                                  _t(spark, folder, "detail_pages"), FETCH_LIMIT, AS_OF)
 
+
+
+# -- streaming ------------------------------------------------------------------
+
+def stream_staged_to_board(spark: SparkSession, folder: str) -> DataFrame:
+    """The board kept current from a stream of staged rows."""
+    from jobloom.streaming import jobs as streams
+    return streams.stream_staged_to_board(spark, f"{folder.rstrip('/')}/staged_listings.parquet",
+                                          new_work_dir(spark, "stream-board"), AS_OF)
+
+
+def stream_hits_to_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Source listings kept current from a stream of search hits."""
+    from jobloom.streaming import jobs as streams
+    return streams.stream_hits_to_listings(
+        spark, f"{folder.rstrip('/')}/search_hits.parquet", _t(spark, folder, "search_queries"),
+        _t(spark, folder, "search_feeds"), _patterns(spark, folder), new_work_dir(spark, "stream-listings"))
+
+
+def stream_result_pages_to_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """The hit table kept current from a stream of captured result pages."""
+    from jobloom.streaming import jobs as streams
+    return streams.stream_result_pages_to_hits(spark, f"{folder.rstrip('/')}/result_pages.parquet",
+                                               _t(spark, folder, "search_feeds"),
+                                               new_work_dir(spark, "stream-hits"))
+
+
+def stream_detail_pages_to_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The description store kept current from a stream of detail captures."""
+    from jobloom.streaming import jobs as streams
+    return streams.stream_detail_pages_to_store(spark, f"{folder.rstrip('/')}/detail_pages.parquet",
+                                                _t(spark, folder, "description_store"),
+                                                new_work_dir(spark, "stream-store"))
