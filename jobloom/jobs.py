@@ -554,3 +554,29 @@ def stream_detail_pages_to_store(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_detail_pages_to_store(spark, f"{folder.rstrip('/')}/detail_pages.parquet",
                                                 _t(spark, folder, "description_store"),
                                                 new_work_dir(spark, "stream-store"))
+
+
+# -- whole runs and caller parsers ------------------------------------------------
+
+def run_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily run over the captured pages, with the earlier staged
+    datasets and the stored descriptions as its starting state."""
+    from jobloom.plans.daily import run_daily_refresh as run
+    work = new_work_dir(spark, "daily")
+    stage_root, store_root, board_root = f"{work}/staged", f"{work}/store", f"{work}/board"
+    staged_csv.stage_listings(_t(spark, folder, "staged_listings").select(*STAGED_COLUMNS), stage_root,
+                              columns=STAGED_COLUMNS)
+    store_io.write_description_store(_t(spark, folder, "description_store"), store_root)
+    report = run(spark, _t(spark, folder, "result_pages"), _t(spark, folder, "search_feeds"),
+                 _t(spark, folder, "search_queries"), _patterns(spark, folder),
+                 _t(spark, folder, "detail_pages"), store_root, stage_root, board_root, AS_OF, FETCH_LIMIT)
+    return report
+
+
+def extract_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Result pages run through a caller-supplied parser (here: all links)."""
+    from jobloom.functions.pages import LINK_SCHEMA, page_links
+    from jobloom.operators.extract import extract_listings as run
+    schema = spark.createDataFrame([], LINK_SCHEMA).schema
+    return run(_t(spark, folder, "result_pages"), page_links, schema, ["html", "base_url"],
+               ["chain_id", "source", "channel", "query_pos", "page_no"])
