@@ -44,11 +44,24 @@ def _arrow(dt: T.DataType) -> pa.DataType:
     raise TypeError(dt)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy Python work at least one task per core.
+
+    Page tables usually arrive as many files and need nothing; a table held in
+    fewer partitions than the cluster has cores (one large file, say) is
+    spread round-robin first, since parsing costs far more than the move.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _map_rows(df: DataFrame, fn: Callable[[dict], dict], passthrough: list,
               inputs: list, extra: T.StructType) -> DataFrame:
     """Run ``fn`` over each row of ``df`` (as a dict of ``inputs``), keeping the
     ``passthrough`` columns and adding the ``extra`` fields it returns."""
-    src = df.select(*dict.fromkeys(passthrough + inputs))
+    src = spread(df.select(*dict.fromkeys(passthrough + inputs)))
     out_schema = T.StructType([src.schema[c] for c in passthrough] + list(extra.fields))
     arrow_schema = pa.schema([pa.field(f.name, _arrow(f.dataType)) for f in out_schema.fields])
     names = [f.name for f in out_schema.fields]

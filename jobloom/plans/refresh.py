@@ -11,48 +11,63 @@ from jobloom.operators.extract import parse_detail_pages
 from jobloom.operators.store_ops import (attach_descriptions, described_rows, resolve_fetch_attempts,
                                          select_uncached, take_fetch_budget, upsert_descriptions)
 from jobloom.session import checkpointed
-from jobloom.sources.store import load_description_store, versions, write_description_store
+from jobloom.sources.store import load_description_store, versions, write_description_store, write_version
 
 FEED = ["scraper", "remote_or_lab"]
 
 
 def feed_rounds(staged: DataFrame) -> DataFrame:
-    """Number each staged row's feed within its source: remote first, lab second,
-    any other channel after; feeds of different sources share a round."""
-    order = (F.when(F.col("remote_or_lab") == "remote", 0)
+    """Number each staged row's feed within its source: remote (or a source's
+    only feed) first, lab second, any other channel after; feeds of different
+    sources share a round.  The distinct round numbers are a tiny aggregate."""
+    order = (F.when(F.col("remote_or_lab").isNull() | (F.col("remote_or_lab") == "remote"), 0)
              .when(F.col("remote_or_lab") == "lab", 1).otherwise(2))
     return staged.withColumn("_round", order)
 
 
-def resolve_selected(detail_pages: DataFrame, batch: DataFrame, max_attempts: int = 2) -> DataFrame:
+def resolve_selected(detail_pages: DataFrame, batch: DataFrame, max_attempts: int = 2,
+                     resolved: Optional[DataFrame] = None) -> DataFrame:
     """Resolved attempts of the selected keys only; pages of other keys are
-    filtered out before any HTML is parsed."""
+    filtered out before any HTML is parsed.  ``resolved`` may hold attempts
+    resolved earlier, which are then looked up instead of parsed again."""
     keys = batch.select(F.col("scraper").alias("source"), "job_id").distinct()
+    if resolved is not None:
+        return resolved.join(keys, ["source", "job_id"], "left_semi")
     pages = detail_pages.join(keys, ["source", "job_id"], "left_semi")
     return resolve_fetch_attempts(parse_detail_pages(pages), max_attempts)
 
 
 def refresh_once(staged: DataFrame, store: DataFrame, detail_pages: DataFrame,
-                 limit: Optional[int], as_of, exclude: Optional[DataFrame] = None):
+                 limit: Optional[int], as_of, exclude: Optional[DataFrame] = None,
+                 resolved: Optional[DataFrame] = None):
     """One budgeted refresh run; returns ``(new_store, selected)``.
 
     Feeds are taken in order (remote, lab, others), each seeing what the one
     before stored; the budget is spent before resolution, so keys that fail
     use it up and stay pending.  ``exclude`` removes further keys
-    ``(scraper, job_id)`` from selection.
+    ``(scraper, job_id)`` from selection; ``resolved`` supplies attempts
+    resolved beforehand (see :func:`resolve_selected`).  Each round's
+    selection and resolution are checkpointed, so the store's lineage stays
+    shallow and no page is parsed twice.
     """
     rounds = feed_rounds(staged)
+    present = sorted(r["_round"] for r in rounds.select("_round").distinct().collect())
     selected_all = None
     fetched = F.date_format(as_date(as_of), "yyyy-MM-dd")
-    for r in (0, 1, 2):
+    for r in present:
         part = rounds.filter(F.col("_round") == r).drop("_round")
         uncached = select_uncached(part, store)
         if exclude is not None:
             uncached = uncached.join(exclude, ["scraper", "job_id"], "left_anti")
         batch = checkpointed(take_fetch_budget(uncached, limit))
-        resolved = resolve_selected(detail_pages, batch)
-        store = checkpointed(upsert_descriptions(store, described_rows(resolved, fetched)))
+        found = resolve_selected(detail_pages, batch, resolved=resolved)
+        if resolved is None:
+            found = checkpointed(found)
+        store = upsert_descriptions(store, described_rows(found, fetched))
         selected_all = batch if selected_all is None else selected_all.unionByName(batch)
+    if selected_all is None:
+        selected_all = staged.sparkSession.createDataFrame(
+            [], "scraper string, remote_or_lab string, job_id string, url string, pos bigint")
     return store, selected_all
 
 
@@ -77,16 +92,22 @@ def catch_up(spark: SparkSession, staged: DataFrame, store_root: str, detail_pag
     store is the one a single unlimited run gives, whatever the limit.
     """
     tried_root = store_root.rstrip("/") + "_tried"
+    # Whether a key resolves does not depend on the run, so every candidate's
+    # pages are parsed once up front; the runs then only pick budget slices.
+    first = load_description_store(spark, store_root)
+    candidates = select_uncached(staged, first).select(F.col("scraper").alias("source"), "job_id").distinct()
+    pages = detail_pages.join(candidates, ["source", "job_id"], "left_semi")
+    resolved_all = checkpointed(resolve_fetch_attempts(parse_detail_pages(pages)))
     for _ in range(max_runs):
         store = load_description_store(spark, store_root)
         tv = versions(spark, tried_root)
         tried = (spark.read.parquet(f"{tried_root}/v={tv[-1]}") if tv
                  else spark.createDataFrame([], "scraper string, job_id string"))
-        new_store, selected = refresh_once(staged, store, detail_pages, limit, as_of, exclude=tried)
+        new_store, selected = refresh_once(staged, store, detail_pages, limit, as_of, exclude=tried,
+                                           resolved=resolved_all)
         picked = selected.select("scraper", "job_id").distinct()
         if picked.isEmpty():
             break
         write_description_store(new_store, store_root)
-        from jobloom.sources.store import write_version
         write_version(tried.unionByName(picked).distinct(), tried_root)
     return load_description_store(spark, store_root)
