@@ -268,8 +268,8 @@ def tag_search_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def collapse_hits(spark: SparkSession, folder: str) -> DataFrame:
     """One listing per posting and feed, keeping every keyword in hit order."""
-    tagged = search.tag_search_hits(_t(spark, folder, "search_hits"), _t(spark, folder, "search_queries"))
-    return listings.collapse_hits(tagged, _t(spark, folder, "search_feeds"))
+    return listings.listings_from_hits(_t(spark, folder, "search_hits"), _t(spark, folder, "search_queries"),
+                                       _t(spark, folder, "search_feeds"))
 
 
 def _source_listings(spark, folder):
@@ -296,7 +296,7 @@ def keyword_group_yield(spark: SparkSession, folder: str) -> DataFrame:
     q = search.queries_once(queries).select("source", "channel", "query_pos")
     n_hits = search.identified(hits).groupBy("source", "channel", "query_pos").agg(
         F.count(F.lit(1)).alias("hits"))
-    lst = listings.collapse_hits(search.tag_search_hits(hits, queries), _t(spark, folder, "search_feeds"))
+    lst = listings.listings_from_hits(hits, queries, _t(spark, folder, "search_feeds"))
     kept = F.coalesce(F.col("title").isNotNull() & title_kept(F.col("title"), _patterns(spark, folder)),
                       F.lit(False))
     firsts = lst.groupBy("source", "channel", "query_pos").agg(
@@ -311,8 +311,7 @@ def keyword_group_yield(spark: SparkSession, folder: str) -> DataFrame:
 def source_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: listings produced and kept, and whether a board can be published."""
     hits = _t(spark, folder, "search_hits")
-    lst = listings.collapse_hits(search.tag_search_hits(hits, _t(spark, folder, "search_queries")),
-                                 _t(spark, folder, "search_feeds"))
+    lst = listings.listings_from_hits(hits, _t(spark, folder, "search_queries"), _t(spark, folder, "search_feeds"))
     kept = listings.exclude_titles(lst, _patterns(spark, folder))
     return reports.source_run_report(lst, kept, _t(spark, folder, "search_feeds"))
 
@@ -333,16 +332,15 @@ def recent_keyword_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Recent site postings matching the keyword groups, excluded titles dropped,
     best first."""
     queries = _t(spark, folder, "search_queries")
-    hits = search.search_postings(_t(spark, folder, "site_postings"), queries) \
-        .withColumn("captured_at", F.lit(None).cast("timestamp_ntz"))
-    labels = search.query_labels(hits, queries)
-    tagged = hits.join(F.broadcast(labels), ["source", "channel", "query_pos"], "inner")
-    first_cols = ["title", "posted_date"]
-    merged = tagged.groupBy("source", "channel", "job_id").agg(
-        F.min_by(F.struct(*first_cols), F.struct("query_pos", "row_pos")).alias("_f"),
-        F.array_sort(F.collect_list(F.struct("query_pos", "row_pos", "kw_idx"))).alias("_k"))
-    merged = merged.select("source", "channel", "job_id", "_f.title", "_f.posted_date",
-                           F.array_join(F.transform("_k", lambda x: x["kw_idx"]), ", ").alias("kw_idx"))
+    hits = search.identified(search.search_postings(_t(spark, folder, "site_postings"), queries))
+    key = ["source", "channel", "job_id"]
+    per_query = listings.first_per_query(hits, key, ["row_pos"], ["title", "posted_date"])
+    labels = search.query_labels(None, queries, productive=per_query.select(*search.QUERY_KEY).distinct()) \
+        .select("source", "channel", "query_pos", "kw_idx")
+    tagged = per_query.join(F.broadcast(labels), ["source", "channel", "query_pos"], "inner")
+    merged = listings.lists_per_key(tagged, key, ["kw_idx"]).select(
+        *key, "_f._first.title", "_f._first.posted_date",
+        F.array_join(listings.repeated_labels("_q", "kw_idx"), ", ").alias("kw_idx"))
     kept = listings.exclude_titles(merged, _patterns(spark, folder))
     dated = kept.withColumn("posted_on", posted_on(F.col("posted_date"), AS_OF)) \
         .filter(F.col("posted_on") >= F.date_sub(F.lit(AS_OF.isoformat()).cast("date"), 90))

@@ -4,20 +4,67 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from jobloom.functions.relevance import rank_order, with_relevance
 from jobloom.functions.text import title_kept
 from jobloom.operators.ordering import rank_over
+from jobloom.operators.search import QUERY_KEY, identified, query_labels
 from jobloom.schemas import LISTING_COLUMNS
 
 FEED = ["source", "channel"]
 LISTING_KEY = FEED + ["job_id"]
-POSITION = ["query_pos", "page_no", "row_pos"]
 FIRST_HIT_FIELDS = ["title", "organization", "department", "location", "url", "salary",
                     "category", "posted_date", "priority", "employment_type"]
 
 
+def first_per_query(hits: DataFrame, key: Sequence[str], within: Sequence[str],
+                    first_fields: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Per (``key``, query_pos, ``extra``): the hit count ``_n`` and ``_first``, the
+    first hit's ``within`` and ``first_fields`` in ``within`` order.
+
+    Both are fixed-size aggregates, so they combine map-side before the
+    shuffle, and the shuffle key includes the query, so even a key holding a
+    large share of all hits (such as the shared empty id) spreads over tasks.
+    """
+    return hits.groupBy(*key, "query_pos", *extra).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(F.struct(*within, *first_fields), F.struct(*within)).alias("_first"))
+
+
+def lists_per_key(per_query: DataFrame, key: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    """Per ``key``: ``_f`` (query_pos and the first hit of its first query) and
+    ``_q``, the ``(query_pos, _n, *labels)`` entries sorted by query.
+
+    All hits of one query carry the same label and lie next to each other in
+    hit order (the query comes first in that order), so a key's keyword list
+    is each query's label repeated by its hit count.  ``_q`` has one entry per
+    query, bounded by the configured queries however many hits a key holds.
+    """
+    return per_query.groupBy(*key).agg(
+        F.min(F.struct("query_pos", "_first")).alias("_f"),
+        F.array_sort(F.collect_list(F.struct("query_pos", "_n", *labels))).alias("_q"))
+
+
+def repeated_labels(parts: str, label: str) -> Column:
+    """Each query's ``label`` repeated by its hit count, queries in order."""
+    return F.flatten(F.transform(parts, lambda q: F.array_repeat(q[label], q["_n"].cast("int"))))
+
+
+def _listing_columns(merged: DataFrame, feeds: DataFrame) -> DataFrame:
+    seps = feeds.select(*FEED, "kw_sep").dropDuplicates(FEED)
+    out = (merged.join(F.broadcast(seps), FEED, "left")
+           .select(*LISTING_KEY,
+                   F.array_join(repeated_labels("_q", "kw_idx"), ", ").alias("kw_idx"),
+                   F.call_function("array_join", repeated_labels("_q", "kw"),
+                                   F.coalesce(F.col("kw_sep"), F.lit(", "))).alias("kw"),
+                   *[F.col("_f._first")[c].alias(c) for c in FIRST_HIT_FIELDS],
+                   F.col("_f.query_pos").alias("query_pos"),
+                   F.col("_f._first.page_no").alias("page_no"),
+                   F.col("_f._first.row_pos").alias("row_pos")))
+    return out.select(*LISTING_COLUMNS)
+
+
 def collapse_hits(tagged: DataFrame, feeds: DataFrame, tie: str = "hit_uid",
                   when: str = "captured_at") -> DataFrame:
     """One listing per (source, channel, job_id) keeping every keyword that found it.
@@ -25,34 +72,28 @@ def collapse_hits(tagged: DataFrame, feeds: DataFrame, tie: str = "hit_uid",
     Hit order is ``query_pos, page_no, row_pos, captured_at, <tie>``.  ``kw_idx``
     joins all hits' numbers with ', ' and ``kw`` their labels with the feed's
     ``kw_sep``, in hit order, repeats included; every other column comes from
-    the first hit.
+    the first hit.  No task ever gathers the hits of one listing: see
+    :func:`first_per_query` and :func:`lists_per_key`.
+    """
+    per_query = first_per_query(tagged, LISTING_KEY, ["page_no", "row_pos", when, tie], FIRST_HIT_FIELDS,
+                                extra=["kw_idx", "kw"])
+    return _listing_columns(lists_per_key(per_query, LISTING_KEY, ["kw_idx", "kw"]), feeds)
+
 
-    The merge runs in two ordered steps so that no single task collects a hot
-    key (such as the shared empty id of unlinked cards) in one go: hits are
-    first combined per listing and page position (copies of a position across
-    capture runs), then the per-position pieces are combined per listing in
-    position order.  Both steps are partial aggregates ahead of their shuffle.
+def listings_from_hits(hits: DataFrame, queries: DataFrame, feeds: DataFrame, tie: str = "hit_uid",
+                       when: str = "captured_at") -> DataFrame:
+    """``collapse_hits(tag_search_hits(hits, queries), feeds)`` in one pass over the hits.
+
+    The per-query aggregate is computed first; the productive queries that
+    number the single-term labels are read off that aggregate (its shuffle is
+    reused), and labels are attached to one row per listing and query rather
+    than to every hit.
     """
-    pos_key = LISTING_KEY + POSITION
-    first_cols = [when, tie] + FIRST_HIT_FIELDS
-    per_position = tagged.groupBy(*pos_key).agg(
-        F.min_by(F.struct(*first_cols), F.struct(when, tie)).alias("_first"),
-        F.array_sort(F.collect_list(F.struct(when, tie, "kw_idx", "kw"))).alias("_kws"),
-    )
-    per_listing = per_position.groupBy(*LISTING_KEY).agg(
-        F.min_by(F.struct(*POSITION, "_first"), F.struct(*POSITION)).alias("_f"),
-        F.array_sort(F.collect_list(F.struct(*POSITION, "_kws"))).alias("_parts"),
-    )
-    seps = feeds.select(*FEED, "kw_sep").dropDuplicates(FEED)
-    flat = F.flatten(F.transform("_parts", lambda p: p["_kws"]))
-    out = (per_listing.join(F.broadcast(seps), FEED, "left")
-           .withColumn("_flat", flat)
-           .select(*LISTING_KEY,
-                   F.array_join(F.transform("_flat", lambda x: x["kw_idx"]), ", ").alias("kw_idx"),
-                   F.expr("array_join(transform(_flat, x -> x.kw), coalesce(kw_sep, ', '))").alias("kw"),
-                   *[F.col("_f._first")[c].alias(c) for c in FIRST_HIT_FIELDS],
-                   *[F.col("_f")[c].alias(c) for c in POSITION]))
-    return out.select(*LISTING_COLUMNS)
+    per_query = first_per_query(identified(hits), LISTING_KEY, ["page_no", "row_pos", when, tie],
+                                FIRST_HIT_FIELDS)
+    labels = query_labels(None, queries, productive=per_query.select(*QUERY_KEY).distinct())
+    tagged = per_query.join(F.broadcast(labels), QUERY_KEY, "inner")
+    return _listing_columns(lists_per_key(tagged, LISTING_KEY, ["kw_idx", "kw"]), feeds)
 
 
 def exclude_titles(df: DataFrame, patterns: Sequence[str], title: str = "title") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 FEED = ["source", "channel"]
@@ -49,29 +51,38 @@ def identified(hits: DataFrame) -> DataFrame:
                        | (F.coalesce(F.col("job_id"), F.lit("")) != ""))
 
 
-def number_productive_queries(hits: DataFrame, queries: DataFrame) -> DataFrame:
+def productive_queries(hits: DataFrame) -> DataFrame:
+    """The distinct (source, channel, query_pos) of identified hits."""
+    return identified(hits).select(*QUERY_KEY).distinct()
+
+
+def number_productive_queries(hits: Optional[DataFrame], queries: DataFrame,
+                              productive: Optional[DataFrame] = None) -> DataFrame:
     """For single-term queries: ``kw_idx`` numbers the feed's queries that have at
     least one identified hit 1, 2, ... in ``query_pos`` order; others get null.
 
     The hit side is reduced to distinct query keys (a partial aggregate before
-    the shuffle), so the window runs over at most one row per query.
+    the shuffle), so the window runs over at most one row per query.  A caller
+    that already holds those keys passes them as ``productive``.
     """
     single = queries_once(queries).filter(~F.col("grouped")).select(*QUERY_KEY)
-    productive = (identified(hits).select(*QUERY_KEY).distinct()
-                  .join(single, QUERY_KEY, "left_semi"))
+    if productive is None:
+        productive = productive_queries(hits)
+    productive = productive.select(*QUERY_KEY).join(single, QUERY_KEY, "left_semi")
     numbered = productive.withColumn(
         "kw_idx", F.row_number().over(Window.partitionBy(*FEED).orderBy("query_pos")).cast("bigint"))
     return single.join(numbered, QUERY_KEY, "left")
 
 
-def query_labels(hits: DataFrame, queries: DataFrame) -> DataFrame:
+def query_labels(hits: Optional[DataFrame], queries: DataFrame,
+                 productive: Optional[DataFrame] = None) -> DataFrame:
     """Keyword number (text) and label of every query.
 
     A grouped query uses its own group number and the label ``[t1 | t2 ...]``;
     a single-term query its productive number and its only term.
     """
     q = queries_once(queries)
-    numbers = number_productive_queries(hits, queries).withColumnRenamed("kw_idx", "_num")
+    numbers = number_productive_queries(hits, queries, productive).withColumnRenamed("kw_idx", "_num")
     return (q.join(numbers, QUERY_KEY, "left")
             .select(*QUERY_KEY,
                     F.when(F.col("grouped"), F.col("kw_idx").cast("string"))

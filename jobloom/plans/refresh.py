@@ -11,7 +11,7 @@ from jobloom.operators.extract import parse_detail_pages
 from jobloom.operators.store_ops import (attach_descriptions, described_rows, resolve_fetch_attempts,
                                          select_uncached, take_fetch_budget, upsert_descriptions)
 from jobloom.session import checkpointed
-from jobloom.sources.store import load_description_store, versions, write_description_store, write_version
+from jobloom.sources.store import _fs, load_description_store, write_description_store
 
 FEED = ["scraper", "remote_or_lab"]
 
@@ -82,32 +82,90 @@ def refresh_description_store(staged: DataFrame, store: DataFrame, detail_pages:
     return attach_descriptions(staged, new_store), new_store
 
 
+def _tried_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys selected by the committed runs of a catch-up: one delta folder per
+    run, ``<root>/run=<n>``, so no run rewrites what earlier runs tried."""
+    done = [f"{root}/run={n}" for n in _committed_runs(spark, root)]
+    if not done:
+        return spark.createDataFrame([], "scraper string, job_id string")
+    return spark.read.parquet(*done).select("scraper", "job_id")
+
+
+def _committed_runs(spark: SparkSession, root: str) -> list:
+    fs, p, jvm = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("run=") and name[4:].isdigit() and \
+                fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[4:]))
+    return sorted(out)
+
+
 def catch_up(spark: SparkSession, staged: DataFrame, store_root: str, detail_pages: DataFrame,
              limit: Optional[int] = 100, as_of=None, max_runs: int = 10_000) -> DataFrame:
     """Repeat budgeted runs until a run selects nothing new, writing each store
-    snapshot (and the keys tried so far) as a new version under ``store_root``.
-
-    A restart resumes from the newest committed snapshot.  Keys tried in an
-    earlier run of the same catch-up are not selected again, so the final
-    store is the one a single unlimited run gives, whatever the limit.
+    snapshot as a new version under ``store_root`` and each run's selected keys
+    as a delta beside it.
+
+    A restart resumes from the newest committed snapshot and the committed
+    deltas.  Keys tried in an earlier run of the same catch-up are not selected
+    again, so the final store is the one a single unlimited run gives, whatever
+    the limit.
+
+    Every run sees the same candidates: the uncached keys of each feed against
+    the store the catch-up starts from, since every key stored later was
+    selected by some run and is excluded from then on.  Candidates and their
+    resolved attempts are therefore computed once; a run only takes the next
+    budget slice per feed (feeds in round order, a later feed also skipping
+    keys an earlier feed of the same run stored) and appends its rows.
     """
     tried_root = store_root.rstrip("/") + "_tried"
-    # Whether a key resolves does not depend on the run, so every candidate's
-    # pages are parsed once up front; the runs then only pick budget slices.
-    first = load_description_store(spark, store_root)
-    candidates = select_uncached(staged, first).select(F.col("scraper").alias("source"), "job_id").distinct()
-    pages = detail_pages.join(candidates, ["source", "job_id"], "left_semi")
+    fetched = F.date_format(as_date(as_of), "yyyy-MM-dd")
+    start = load_description_store(spark, store_root)
+    tried = _tried_keys(spark, tried_root)
+    rounds = feed_rounds(staged)
+    present = sorted(r["_round"] for r in rounds.select("_round").distinct().collect())
+    candidates = {
+        r: checkpointed(select_uncached(rounds.filter(F.col("_round") == r).drop("_round"), start)
+                        .join(tried, ["scraper", "job_id"], "left_anti"))
+        for r in present}
+    keys = None
+    for c in candidates.values():
+        k = c.select(F.col("scraper").alias("source"), "job_id")
+        keys = k if keys is None else keys.unionByName(k)
+    if keys is None:
+        return start
+    pages = detail_pages.join(keys.distinct(), ["source", "job_id"], "left_semi")
     resolved_all = checkpointed(resolve_fetch_attempts(parse_detail_pages(pages)))
+    run = (_committed_runs(spark, tried_root) or [-1])[-1] + 1
     for _ in range(max_runs):
-        store = load_description_store(spark, store_root)
-        tv = versions(spark, tried_root)
-        tried = (spark.read.parquet(f"{tried_root}/v={tv[-1]}") if tv
-                 else spark.createDataFrame([], "scraper string, job_id string"))
-        new_store, selected = refresh_once(staged, store, detail_pages, limit, as_of, exclude=tried,
-                                           resolved=resolved_all)
-        picked = selected.select("scraper", "job_id").distinct()
+        tried = _tried_keys(spark, tried_root)
+        skip = tried
+        batches, found = [], []
+        for r in present:
+            batch = checkpointed(take_fetch_budget(
+                candidates[r].join(skip, ["scraper", "job_id"], "left_anti"), limit))
+            got = resolved_all.join(batch.select(F.col("scraper").alias("source"), "job_id"),
+                                    ["source", "job_id"], "left_semi")
+            batches.append(batch.select("scraper", "job_id"))
+            found.append(got)
+            skip = skip.unionByName(got.select(F.col("source").alias("scraper"), "job_id"))
+        picked = batches[0]
+        for b in batches[1:]:
+            picked = picked.unionByName(b)
         if picked.isEmpty():
             break
-        write_description_store(new_store, store_root)
-        write_version(tried.unionByName(picked).distinct(), tried_root)
+        # A picked key is a candidate, so it is absent from the store this
+        # catch-up started from and was never picked before; a later feed of the
+        # same run skips what an earlier one stored.  Appending the new rows is
+        # therefore the upsert, and no join against the store is needed.
+        store = load_description_store(spark, store_root)
+        for got in found:
+            store = store.unionByName(described_rows(got, fetched).select(*store.columns))
+        write_description_store(store, store_root)
+        picked.write.mode("overwrite").parquet(f"{tried_root}/run={run}")
+        run += 1
     return load_description_store(spark, store_root)

@@ -7,10 +7,9 @@ from typing import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from jobloom.operators.extract import explode_records, parse_result_pages
-from jobloom.operators.listings import (add_channel_labels, collapse_hits, exclude_titles,
+from jobloom.operators.listings import (add_channel_labels, exclude_titles, listings_from_hits,
                                         rank_source_listings)
 from jobloom.operators.pages import trim_page_chains
-from jobloom.operators.search import tag_search_hits
 from jobloom.schemas import EXTRACTED_HIT_COLUMNS, SOURCE_LISTING_COLUMNS, STAGED_COLUMNS
 from jobloom.session import checkpointed
 from jobloom.sources.staged_csv import stage_listings
@@ -23,8 +22,7 @@ def source_listings(hits: DataFrame, queries: DataFrame, feeds: DataFrame,
     Tagging, the ordered merge per (source, channel, job_id), exclusion on the
     first hit's title, relevance, channel labels and the per-source rank.
     """
-    tagged = tag_search_hits(hits, queries)
-    listings = collapse_hits(tagged, feeds, tie=tie)
+    listings = listings_from_hits(hits, queries, feeds, tie=tie)
     kept = exclude_titles(listings, patterns)
     return rank_source_listings(add_channel_labels(kept)).select(*SOURCE_LISTING_COLUMNS)
 
