@@ -23,7 +23,7 @@ from jobloom.plans import board as board_plan
 from jobloom.plans import refresh as refresh_plan
 from jobloom.plans import source_listings as sl_plan
 from jobloom.schemas import EXTRACTED_HIT_COLUMNS, STAGED_COLUMNS
-from jobloom.session import new_work_dir, small_list
+from jobloom.session import materialized, new_work_dir, small_list
 from jobloom.sources import staged_csv, store as store_io
 from jobloom.sources.publish import publish_board, published
 from jobloom.sources.tables import read_table
@@ -283,7 +283,7 @@ def _sources(spark, folder):
 
 def build_source_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked source listings from search hits, staged as one dataset per source."""
-    ranked = _source_listings(spark, folder)
+    ranked = materialized(_source_listings(spark, folder), "listings")
     root = new_work_dir(spark, "staged")
     sl_plan.stage_source_listings(ranked, root, _sources(spark, folder))
     return ranked
@@ -407,8 +407,8 @@ def search_source_listings(spark: SparkSession, folder: str) -> DataFrame:
     """From captured result pages to staged, ranked listings for every source."""
     feeds = _t(spark, folder, "search_feeds")
     hits = sl_plan.page_hits(_t(spark, folder, "result_pages"), feeds)
-    ranked = sl_plan.source_listings(hits, _t(spark, folder, "search_queries"), feeds,
-                                     _patterns(spark, folder), tie="chain_id")
+    ranked = materialized(sl_plan.source_listings(hits, _t(spark, folder, "search_queries"), feeds,
+                                                  _patterns(spark, folder), tie="chain_id"), "listings")
     root = new_work_dir(spark, "staged")
     sl_plan.stage_source_listings(ranked, root, _sources(spark, folder))
     return ranked

@@ -23,13 +23,15 @@ def first_per_query(hits: DataFrame, key: Sequence[str], within: Sequence[str],
     """Per (``key``, query_pos, ``extra``): the hit count ``_n`` and ``_first``, the
     first hit's ``within`` and ``first_fields`` in ``within`` order.
 
-    Both are fixed-size aggregates, so they combine map-side before the
-    shuffle, and the shuffle key includes the query, so even a key holding a
-    large share of all hits (such as the shared empty id) spreads over tasks.
+    ``within`` leads the struct, so its minimum is the first hit (hits equal
+    in ``within`` are copies).  Both are fixed-size aggregates, so they
+    combine map-side before the shuffle, and the shuffle key includes the
+    query, so even a key holding a large share of all hits (such as the
+    shared empty id) spreads over tasks.
     """
     return hits.groupBy(*key, "query_pos", *extra).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min_by(F.struct(*within, *first_fields), F.struct(*within)).alias("_first"))
+        F.min(F.struct(*within, *first_fields)).alias("_first"))
 
 
 def lists_per_key(per_query: DataFrame, key: Sequence[str], labels: Sequence[str]) -> DataFrame:
@@ -80,22 +82,39 @@ def collapse_hits(tagged: DataFrame, feeds: DataFrame, tie: str = "hit_uid",
     return _listing_columns(lists_per_key(per_query, LISTING_KEY, ["kw_idx", "kw"]), feeds)
 
 
-def listings_from_hits(hits: DataFrame, queries: DataFrame, feeds: DataFrame, tie: str = "hit_uid",
-                       when: str = "captured_at") -> DataFrame:
-    """``collapse_hits(tag_search_hits(hits, queries), feeds)`` in one pass over the hits.
+HIT_WITHIN = ["page_no", "row_pos"]
 
-    The per-query aggregate is computed first; the productive queries that
-    number the single-term labels are read off that aggregate (its shuffle is
-    reused), and labels are attached to one row per listing and query rather
-    than to every hit.
-    """
-    per_query = first_per_query(identified(hits), LISTING_KEY, ["page_no", "row_pos", when, tie],
-                                FIRST_HIT_FIELDS)
+
+def hit_summaries(hits: DataFrame, tie: str = "hit_uid", when: str = "captured_at") -> DataFrame:
+    """Identified hits reduced to one row per listing and query: the hit count
+    ``_n`` and the first hit ``_first``.  Summaries of disjoint hit sets merge
+    with :func:`merge_summaries`, so they can be kept as incremental state."""
+    return first_per_query(identified(hits), LISTING_KEY, HIT_WITHIN + [when, tie], FIRST_HIT_FIELDS)
+
+
+def merge_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The summary of the union of two hit sets: counts add, first hits take
+    the minimum."""
+    return a.unionByName(b).groupBy(*LISTING_KEY, "query_pos").agg(
+        F.sum("_n").cast("bigint").alias("_n"), F.min("_first").alias("_first"))
+
+
+def listings_from_summaries(per_query: DataFrame, queries: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Listings from hit summaries.  The productive queries that number the
+    single-term labels are read off the summaries, and labels are attached to
+    one row per listing and query rather than to every hit."""
     labels = query_labels(None, queries, productive=per_query.select(*QUERY_KEY).distinct())
     tagged = per_query.join(F.broadcast(labels), QUERY_KEY, "inner")
     return _listing_columns(lists_per_key(tagged, LISTING_KEY, ["kw_idx", "kw"]), feeds)
 
 
+def listings_from_hits(hits: DataFrame, queries: DataFrame, feeds: DataFrame, tie: str = "hit_uid",
+                       when: str = "captured_at") -> DataFrame:
+    """``collapse_hits(tag_search_hits(hits, queries), feeds)`` in one pass over
+    the hits (the summaries' shuffle is reused for the productive queries)."""
+    return listings_from_summaries(hit_summaries(hits, tie, when), queries, feeds)
+
+
 def exclude_titles(df: DataFrame, patterns: Sequence[str], title: str = "title") -> DataFrame:
     """Drop rows whose lower-cased title matches any lower-cased pattern as an
     unanchored regular expression; null titles go, an empty list drops nothing else."""

@@ -22,7 +22,11 @@ def source_listings(hits: DataFrame, queries: DataFrame, feeds: DataFrame,
     Tagging, the ordered merge per (source, channel, job_id), exclusion on the
     first hit's title, relevance, channel labels and the per-source rank.
     """
-    listings = listings_from_hits(hits, queries, feeds, tie=tie)
+    return ranked_listings(listings_from_hits(hits, queries, feeds, tie=tie), patterns)
+
+
+def ranked_listings(listings: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """Exclusion, channel labels and the per-source rank of merged listings."""
     kept = exclude_titles(listings, patterns)
     return rank_source_listings(add_channel_labels(kept)).select(*SOURCE_LISTING_COLUMNS)
 

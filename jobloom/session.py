@@ -35,6 +35,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialized(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Used where a costly plan feeds several later jobs.  With ``partition_by``
+    each value gets its own folder, so a later job that filters on that
+    column reads only its part.  The schema (and column order) is kept.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` is within ``max_rows``.
 

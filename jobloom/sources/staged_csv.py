@@ -8,12 +8,13 @@ quotes, newlines and leading or trailing spaces survive, and an empty string
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from jobloom.schemas import STAGED_COLUMNS
-from jobloom.session import checkpointed
+from jobloom.session import materialized
 from jobloom.sources.store import _fs
 
 CSV_OPTIONS = dict(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
@@ -37,21 +38,30 @@ def stage_listings(df: DataFrame, root: str, sources: Sequence[str] | None = Non
                    by: str = "scraper", columns: Sequence[str] | None = None) -> dict:
     """Write one CSV dataset per source under ``root/<source>``, replacing only
     the sources written.  Every name in ``sources`` gets a dataset, empty (header
-    of the key column only) if it has no rows.  Returns the written paths."""
+    of the key column only) if it has no rows.  Returns the written paths.
+
+    The rows are first written once, partitioned by source, so the plan that
+    produced them runs once and each source's write reads only its own part;
+    the per-source writes then run as concurrent jobs.
+    """
     columns = [c for c in (columns or df.columns)]
-    staged = checkpointed(df.select(*columns))
+    staged = materialized(df.select(*columns).filter(F.col(by).isNotNull()), "stage", partition_by=by)
     present = filled_columns(staged, by, [c for c in columns if c != by])
     names = list(dict.fromkeys(list(sources or []) + sorted(k for k in present if k is not None)))
-    paths = {}
-    for name in names:
+
+    def write(name: str) -> tuple:
         cols = [c for c in columns if c == by or c in present.get(name, [])]
         if by not in cols:
             cols = [by] + cols
-        part = staged.filter(F.col(by) == name).select(*cols)
         path = f"{root.rstrip('/')}/{name}"
-        part.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-        paths[name] = path
-    return paths
+        staged.filter(F.col(by) == name).select(*cols).write.mode("overwrite") \
+            .options(**CSV_OPTIONS).csv(path)
+        return name, path
+
+    if not names:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
+        return dict(pool.map(write, names))
 
 
 def list_datasets(spark: SparkSession, root: str) -> list:

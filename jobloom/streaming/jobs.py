@@ -19,11 +19,13 @@ from jobloom.operators.extract import explode_records, parse_detail_pages, parse
 from jobloom.operators.pages import trim_page_chains
 from jobloom.operators.store_ops import described_rows, resolve_fetch_attempts, upsert_descriptions
 from jobloom.plans.board import build_job_board
-from jobloom.plans.source_listings import source_listings
+from jobloom.operators.listings import hit_summaries, listings_from_summaries, merge_summaries
+from jobloom.plans.source_listings import ranked_listings, source_listings
 from jobloom.schemas import EXTRACTED_HIT_COLUMNS, STORE_SCHEMA
 from jobloom.sources.store import conform_store, path_exists, versions
-from jobloom.streaming.state import (read_before, read_latest, read_stream, run_available,
-                                     write_version)
+from jobloom.session import small_list
+from jobloom.streaming.state import (read_before, read_latest, read_sources_before, read_stream,
+                                     run_available, write_sources_version, write_version)
 
 
 def _append(df: DataFrame, root: str, batch_id: int) -> None:
@@ -66,22 +68,31 @@ def stream_hits_to_listings(spark: SparkSession, hits_path: str, queries: DataFr
                             patterns: Sequence[str], work: str,
                             files_per_batch: Optional[int] = None) -> DataFrame:
     """Maintain ranked source listings as hits arrive, late and repeated ones
-    included; each batch recomputes the sources it touched."""
+    included.
+
+    The state is the hit summary of every source (one row per listing and
+    query: hit count and first hit), which merges associatively.  A batch
+    summarises only its own hits, merges them into the summaries of the
+    sources it touched, and rebuilds those sources' listings from their
+    summaries (labels and ranks are per feed and per source); earlier hits are
+    never read again.
+    """
     schema = _schema_of(spark, hits_path)
-    hits_root, out_root = f"{work}/hits", f"{work}/listings"
+    state_root, out_root = f"{work}/summaries", f"{work}/listings"
     empty_hits = spark.createDataFrame([], schema)
+    state_schema = hit_summaries(empty_hits).schema
     out_schema = source_listings(empty_hits, queries, feeds, patterns).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _append(batch, hits_root, batch_id)
-        touched = batch.select("source").distinct()
-        hits = _arrived(spark, hits_root, batch_id, schema).join(F.broadcast(touched), "source", "left_semi")
-        fresh = source_listings(hits, queries, feeds, patterns)
-        before = read_before(spark, out_root, batch_id, out_schema).join(F.broadcast(touched), "source", "left_anti")
-        write_version(before.unionByName(fresh), out_root, batch_id)
+        touched = small_list(batch.select("source").distinct(), "source", "source")
+        prior = read_sources_before(spark, state_root, batch_id, state_schema, touched)
+        write_sources_version(merge_summaries(prior, hit_summaries(batch)), state_root, batch_id, touched)
+        current = read_sources_before(spark, state_root, batch_id + 1, state_schema, touched)
+        fresh = ranked_listings(listings_from_summaries(current, queries, feeds), patterns)
+        write_sources_version(fresh, out_root, batch_id, touched)
 
     run_available(spark, read_stream(spark, hits_path, schema, files_per_batch), handle, f"{work}/checkpoint")
-    return read_latest(spark, out_root, out_schema)
+    return read_sources_before(spark, out_root, 1 << 62, out_schema)
 
 
 # -- result pages to hits ----------------------------------------------------------

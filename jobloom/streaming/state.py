@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from jobloom.sources.store import _fs, versions
@@ -66,3 +66,48 @@ def run_available(spark: SparkSession, stream: DataFrame, handler, checkpoint: s
     q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
+
+
+# -- state kept per source -----------------------------------------------------------
+#
+# Some state only ever changes for the sources a micro-batch touches.  Such a
+# table is kept as ``<root>/data/v=<batch_id>`` (the touched sources' rows,
+# partitioned by source) plus ``<root>/index/v=<batch_id>``, one row per known
+# source naming the version that holds its current rows.  The index is small
+# (one row per source) and is written last, so it is the commit point: a
+# replayed batch reads the index before its own id and rewrites both parts.
+
+def _index_before(spark: SparkSession, root: str, batch_id: int) -> dict:
+    v = version_before(spark, f"{root}/index", batch_id)
+    if v is None:
+        return {}
+    rows = spark.read.parquet(f"{root}/index/v={v}").collect()
+    return {r["source"]: r["version"] for r in rows}
+
+
+def read_sources_before(spark: SparkSession, root: str, batch_id: int, schema: StructType,
+                        sources: Optional[list] = None) -> DataFrame:
+    """The current rows of ``sources`` (all known sources when None) as of the
+    last batch before ``batch_id``."""
+    index = _index_before(spark, root, batch_id)
+    by_version: dict = {}
+    for s in (index if sources is None else sources):
+        if s in index:
+            by_version.setdefault(index[s], []).append(s)
+    out = None
+    for v, names in sorted(by_version.items()):
+        part = spark.read.schema(schema).parquet(f"{root}/data/v={v}").filter(F.col("source").isin(*names))
+        part = part.select(*schema.fieldNames())
+        out = part if out is None else out.unionByName(part)
+    return out if out is not None else spark.createDataFrame([], schema)
+
+
+def write_sources_version(df: DataFrame, root: str, batch_id: int, sources: list) -> None:
+    """Replace the rows of ``sources`` with ``df`` (which holds only their rows)
+    as of ``batch_id``; a source left without rows is recorded as empty."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").partitionBy("source").parquet(f"{root}/data/v={batch_id}")
+    index = _index_before(spark, root, batch_id)
+    index.update({s: batch_id for s in sources})
+    spark.createDataFrame(sorted(index.items()), "source string, version bigint") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{root}/index/v={batch_id}")
