@@ -174,6 +174,12 @@ def attach_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- description store ----------------------------------------------------------
 
+def stale_store_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored descriptions of postings no staged dataset lists any more."""
+    return store_ops.stale_store_rows(_t(spark, folder, "description_store"),
+                                      _t(spark, folder, "staged_listings"))
+
+
 def load_description_store(spark: SparkSession, folder: str) -> DataFrame:
     """The description store with its full typed schema."""
     return store_io.load_description_store(spark, f"{folder.rstrip('/')}/description_store.parquet")

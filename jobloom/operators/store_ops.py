@@ -134,3 +134,12 @@ def patch_column(published: DataFrame, updates: DataFrame, column: str,
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return out.withColumn(column, F.when(hit, F.col("_new")).otherwise(F.col(column))) \
         .select(*published.columns)
+
+
+def stale_store_rows(store: DataFrame, staged: DataFrame) -> DataFrame:
+    """Stored descriptions whose (source, job_id) no staged dataset lists any
+    more: the rows a store pruning would drop, since cached rows never expire
+    on their own.  An anti-join on the key; the staged side is reduced to its
+    distinct keys first, a partial aggregate before the shuffle."""
+    live = staged.select(F.col("scraper").alias("source"), "job_id").distinct()
+    return store.join(live, KEY, "left_anti").select("source", "job_id", "deleted", "fetched_date")
