@@ -373,7 +373,10 @@ def _parsed_pages(spark, folder):
 
 
 def _layout_hits(spark, folder, layout):
-    parsed = _parsed_pages(spark, folder).filter(F.col("layout") == layout)
+    # Only the feeds of this layout join the pages, so other pages are dropped
+    # before any HTML is parsed.
+    feeds = _t(spark, folder, "search_feeds").filter(F.col("layout") == layout)
+    parsed = parse_result_pages(_t(spark, folder, "result_pages"), feeds)
     return explode_records(parsed, keep=["chain_id", "source", "channel", "query_pos", "page_no"])
 
 
