@@ -23,6 +23,11 @@ def with_relevance(df, kw_idx: str = "kw_idx"):
     return df.withColumns({"kw_num": kw_num(F.col(kw_idx)), "kw_idx1": kw_idx1(F.col(kw_idx))})
 
 
+def rank_key(*tie_breakers: str) -> list:
+    """Names of the columns the board order sorts on (see :func:`rank_order`)."""
+    return ["kw_idx1", "kw_num", *tie_breakers]
+
+
 def rank_order(*tie_breakers: str) -> list:
     """Sort keys of the board order: first keyword ascending, hit count descending,
     nulls last, then the given tie-breaking columns ascending, nulls last."""

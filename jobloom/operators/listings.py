@@ -6,7 +6,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from jobloom.functions.relevance import rank_order, with_relevance
+from jobloom.functions.relevance import rank_key, rank_order, with_relevance
 from jobloom.functions.text import title_kept
 from jobloom.operators.ordering import rank_over
 from jobloom.operators.search import QUERY_KEY, identified, query_labels
@@ -135,13 +135,14 @@ def add_channel_labels(df: DataFrame, channel_source: str = "campus_board") -> D
 def rank_source_listings(listings: DataFrame) -> DataFrame:
     """Add ``kw_num``, ``kw_idx1`` and ``rank`` within each source: first keyword
     ascending, hit count descending (nulls last), then channel and job_id."""
-    return rank_over(with_relevance(listings), rank_order("channel", "job_id"), within=["source"])
+    return rank_over(with_relevance(listings), rank_order("channel", "job_id"), rank_key("channel", "job_id"),
+                     within=["source"])
 
 
 def rank_listings(df: DataFrame, ties: Sequence[str] = ("scraper", "remote_or_lab", "job_id"),
                   within: Sequence[str] = ()) -> DataFrame:
     """Add ``kw_num``, ``kw_idx1`` and the board ``rank`` (1 plus rows strictly before)."""
-    return rank_over(with_relevance(df), rank_order(*ties), within=list(within))
+    return rank_over(with_relevance(df), rank_order(*ties), rank_key(*ties), within=list(within))
 
 
 # Per-source export order of staged datasets, compared as text.
@@ -172,6 +173,7 @@ def sort_staged(df: DataFrame, by: dict | None = None) -> DataFrame:
 
     keyed = df.withColumns({f"_k{i}": key(i) for i in range(width)})
     ranked = rank_over(keyed, [F.col(f"_k{i}").asc_nulls_first() for i in range(width)],
+                       [f"_k{i}" for i in range(width)],
                        within=["scraper"], name="pos")
     return ranked.drop(*[f"_k{i}" for i in range(width)])
 

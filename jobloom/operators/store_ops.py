@@ -49,7 +49,7 @@ def take_fetch_budget(uncached: DataFrame, limit: Optional[int] = 100) -> DataFr
              F.col("job_id").asc_nulls_last()]
     cols = ["scraper", "remote_or_lab", "job_id", "url", "pos"]
     if limit is None:
-        return rank_over(uncached, order, within=FEED, name="pos").select(*cols)
+        return rank_over(uncached, order, ["kw_idx1", "kw_num", "job_id"], within=FEED, name="pos").select(*cols)
     w = Window.partitionBy(*FEED).orderBy(*order)
     return (uncached.withColumn("pos", F.row_number().over(w).cast("bigint"))
             .filter(F.col("pos") <= limit).select(*cols))

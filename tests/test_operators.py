@@ -10,7 +10,7 @@ from jobloom.operators import analysis, listings, search, store_ops
 from jobloom.operators.ordering import rank_over
 from jobloom.operators.pages import trim_page_chains
 from jobloom.operators.reports import flag_skills, skill_match_stats
-from jobloom.functions.relevance import rank_order, with_relevance
+from jobloom.functions.relevance import rank_key, rank_order, with_relevance
 
 D = dt.date
 
@@ -97,7 +97,8 @@ def test_exclusion(spark):
 def test_rank_order_ties_and_nulls(spark):
     df = spark.createDataFrame([("10, 1, 1, 1, 1", "a"), ("2", "b"), (None, "c"), ("2, 3, 4", "d"), ("2, 3, 4", "d")],
                                "kw_idx string, job_id string")
-    ranked = rank_over(with_relevance(df), rank_order("job_id"), partitions=3).orderBy("rank").collect()
+    ranked = rank_over(with_relevance(df), rank_order("job_id"), rank_key("job_id"), partitions=3) \
+        .orderBy("rank").collect()
     assert [(r.kw_idx1, r.kw_num, r.rank) for r in ranked] == [
         (2, 3, 1), (2, 3, 1), (2, 1, 3), (10, 5, 4), (None, None, 5)]
 
@@ -105,11 +106,27 @@ def test_rank_order_ties_and_nulls(spark):
 def test_rank_over_matches_window_on_many_partitions(spark):
     from pyspark.sql import Window
     df = spark.range(0, 3000).select((F.col("id") % 7).alias("g"), (F.col("id") % 13).alias("k"))
-    got = rank_over(df, [F.col("k").asc()], within=["g"], partitions=5)
+    got = rank_over(df, [F.col("k").asc()], ["k"], within=["g"], partitions=5)
     want = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy("k")))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_rank_over_spreads_a_hot_tie_group(spark):
+    from pyspark.sql import Window
+    # A third of the rows tie on one key; keys and groups include nulls.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.col("id") % 2).alias("g"),
+        F.when(F.col("id") < 1000, F.lit(7)).when(F.col("id") % 11 == 0, F.lit(None))
+        .otherwise(F.col("id") % 17).alias("k"),
+        F.col("id").alias("payload"))
+    order = [F.col("k").desc_nulls_last()]
+    got = rank_over(df, order, ["k"], within=["g"], partitions=9)
+    want = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(*order)))
+    # With nine partitions of about 333 rows, each group's tie on k = 7 (over
+    # 400 rows) spans more than one partition, so carried ranks are exercised.
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
 def test_trim_page_chains(spark):
     rec = [{"row_pos": 0, "title": "t", "job_id": "1"}]
     schema = ("chain_id bigint, source string, channel string, query_pos int, page_no int, has_next boolean, "
