@@ -42,3 +42,45 @@ def test_education_rules_on_odd_sentences(spark):
     got = [r[0] for r in df.orderBy(F.col("job_id").cast("int")).select(
         education_sentences(F.col("description"))).collect()]
     assert got == [education(t) for t in texts]
+
+
+def _first_resolving(folder, max_attempts=2):
+    """Per (source, job_id): all keys, and the first attempt below the limit
+    that resolved, with its page fields, computed row by row in Python."""
+    import pyarrow.parquet as pq
+    from jobloom.functions.pages import detail_page
+    pages = pq.read_table(f"{folder}/detail_pages.parquet", columns=["source", "job_id", "attempt", "html"])
+    keys, first = set(), {}
+    for row in pages.to_pylist():
+        key = (row["source"], row["job_id"])
+        keys.add(key)
+        page = detail_page(row["html"])
+        if row["attempt"] < max_attempts and page and page["resolved"]:
+            if key not in first or row["attempt"] < first[key][0]:
+                first[key] = (row["attempt"], page)
+    return keys, first
+
+
+def test_fetch_outcomes_and_resolution_match_plain_python(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    keys, first = _first_resolving(folder)
+    counts = {}
+    for source, job_id in keys:
+        c = counts.setdefault(source, [0, 0, 0, 0, 0])
+        c[0] += 1
+        hit = first.get((source, job_id))
+        if hit is None:
+            c[4] += 1
+        elif hit[1]["deleted"]:
+            c[3] += 1
+        elif hit[0] == 0:
+            c[1] += 1
+        else:
+            c[2] += 1
+    got = jobs.detail_fetch_outcomes(spark, folder)
+    assert got.columns == ["source", "n_keys", "first_try", "on_retry", "withdrawn", "unresolved"]
+    assert_same_bag([tuple(r) for r in got.collect()], [(s, *c) for s, c in counts.items()])
+
+    resolved = jobs.resolve_fetch_attempts(spark, folder)
+    want = [(s, j, a, p["description"], p["deleted"]) for (s, j), (a, p) in first.items()]
+    assert_same_bag([tuple(r) for r in resolved.collect()], want)
