@@ -24,13 +24,25 @@ def unify_sources(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def recent_board_rows(staged: DataFrame, as_of, days: int = 90) -> DataFrame:
+    """Staged rows conformed to the board's text columns, keeping those posted
+    on or after ``as_of - days`` (dates as MM/dd/yyyy).  Each row depends on
+    itself only, so rows can be prepared as they arrive."""
+    board = conform_listings(staged, BOARD_TEXT_COLUMNS + ["scraper"])
+    return filter_recent(board, as_of, days)
+
+
+def rank_board(rows: DataFrame) -> DataFrame:
+    """``kw_num``, ``kw_idx1`` and ``rank`` (first keyword ascending, hit count
+    descending, then scraper, remote_or_lab, job_id) over prepared board rows."""
+    return rank_listings(rows, BOARD_TIES).select(*BOARD_COLUMNS, "rank")
+
+
 def build_job_board(staged: DataFrame, as_of, days: int = 90) -> DataFrame:
     """The ranked board: recent rows (posted on or after ``as_of - days``, dates as
     MM/dd/yyyy), ``kw_num``, ``kw_idx1`` and ``rank`` (first keyword ascending,
     hit count descending, then scraper, remote_or_lab, job_id)."""
-    board = conform_listings(staged, BOARD_TEXT_COLUMNS + ["scraper"])
-    recent = filter_recent(board, as_of, days)
-    return rank_listings(recent, BOARD_TIES).select(*BOARD_COLUMNS, "rank")
+    return rank_board(recent_board_rows(staged, as_of, days))
 
 
 def require_rows(staged: DataFrame) -> None:
@@ -46,4 +58,5 @@ def build_and_publish(staged: DataFrame, as_of, root: str, days: int = 90) -> Op
     return publish_board(build_job_board(staged, as_of, days), root)
 
 
-__all__ = ["build_job_board", "build_and_publish", "unify_sources", "require_rows"]
+__all__ = ["build_job_board", "build_and_publish", "rank_board", "recent_board_rows", "unify_sources",
+           "require_rows"]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from jobloom.operators.extract import explode_records, parse_detail_pages, parse_result_pages
 from jobloom.operators.pages import trim_page_chains
 from jobloom.operators.store_ops import described_rows, resolve_fetch_attempts, upsert_descriptions
-from jobloom.plans.board import build_job_board
+from jobloom.plans.board import build_job_board, rank_board, recent_board_rows
 from jobloom.operators.listings import hit_summaries, listings_from_summaries, merge_summaries
 from jobloom.plans.source_listings import ranked_listings, source_listings
 from jobloom.schemas import EXTRACTED_HIT_COLUMNS, STORE_SCHEMA
@@ -48,13 +48,18 @@ def _schema_of(spark: SparkSession, path: str):
 def stream_staged_to_board(spark: SparkSession, staged_path: str, work: str, as_of,
                            files_per_batch: Optional[int] = None) -> DataFrame:
     """Keep the board current as staged rows arrive; the board is published as
-    version ``v=<batch>`` after every batch.  Returns the newest board."""
+    version ``v=<batch>`` after every batch.  Returns the newest board.
+
+    A batch conforms and date-filters only its own rows and appends them; the
+    rank is then taken over every prepared row, since one new row can move
+    every rank."""
     schema = _schema_of(spark, staged_path)
     rows_root, board_root = f"{work}/rows", f"{work}/board"
+    rows_schema = recent_board_rows(spark.createDataFrame([], schema), as_of).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _append(batch, rows_root, batch_id)
-        board = build_job_board(_arrived(spark, rows_root, batch_id, schema), as_of)
+        _append(recent_board_rows(batch, as_of), rows_root, batch_id)
+        board = rank_board(_arrived(spark, rows_root, batch_id, rows_schema))
         if not board.isEmpty():
             write_version(board.orderBy("rank"), board_root, batch_id)
 
