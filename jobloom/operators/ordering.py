@@ -20,7 +20,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from jobloom.session import materialized
+from jobloom.session import bounded_broadcast, materialized
 
 
 def rank_over(df: DataFrame, order: Sequence[Column], key: Sequence[str], within: Sequence[str] = (),
@@ -65,7 +65,9 @@ def rank_over(df: DataFrame, order: Sequence[Column], key: Sequence[str], within
                      "_offset", "_cont", "_carried"))
 
     on = [F.col("_part") == F.col("_p")] + [F.col(c).eqNullSafe(F.col(f"_w{i}")) for i, c in enumerate(within)]
-    out = ranked.join(F.broadcast(parts), on, "inner")
+    # One row per partition and ``within`` group: tiny for the usual few
+    # groups, but checked, since a caller may rank within many groups.
+    out = ranked.join(bounded_broadcast(parts), on, "inner")
     rank = F.when(F.col("_cont") & (F.col("_local") == 1), F.col("_carried")) \
         .otherwise(F.col("_offset") + F.col("_local"))
     return out.select(*cols, rank.cast("bigint").alias(name))
