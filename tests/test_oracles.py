@@ -3,7 +3,7 @@
 import pytest
 
 from jobloom import jobs
-from jobloom.oracles import load_all
+from jobloom.reference_sql import load_all
 from tests.helpers import assert_same_bag, duck
 
 JOB = {
