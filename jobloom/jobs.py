@@ -23,7 +23,7 @@ from jobloom.plans import board as board_plan
 from jobloom.plans import refresh as refresh_plan
 from jobloom.plans import source_listings as sl_plan
 from jobloom.schemas import EXTRACTED_HIT_COLUMNS, STAGED_COLUMNS
-from jobloom.session import materialized, new_work_dir, small_list
+from jobloom.session import bounded_broadcast, materialized, new_work_dir, small_list
 from jobloom.sources import staged_csv, store as store_io
 from jobloom.sources.publish import publish_board, published
 from jobloom.sources.tables import read_table
@@ -343,7 +343,7 @@ def recent_keyword_matches(spark: SparkSession, folder: str) -> DataFrame:
     per_query = listings.first_per_query(hits, key, ["row_pos"], ["title", "posted_date"])
     labels = search.query_labels(None, queries, productive=per_query.select(*search.QUERY_KEY).distinct()) \
         .select("source", "channel", "query_pos", "kw_idx")
-    tagged = per_query.join(F.broadcast(labels), ["source", "channel", "query_pos"], "inner")
+    tagged = per_query.join(bounded_broadcast(labels, bounded_by=queries), ["source", "channel", "query_pos"], "inner")
     merged = listings.lists_per_key(tagged, key, ["kw_idx"]).select(
         *key, "_f._first.title", "_f._first.posted_date",
         F.array_join(listings.repeated_labels("_q", "kw_idx"), ", ").alias("kw_idx"))
@@ -359,7 +359,7 @@ def build_search_requests(spark: SparkSession, folder: str, max_pages: int = 3)
     """The crawl work table: one search URL per feed, query and result page."""
     feeds = _t(spark, folder, "search_feeds").dropDuplicates(["source", "channel"])
     q = search.queries_once(_t(spark, folder, "search_queries"))
-    j = q.join(F.broadcast(feeds), ["source", "channel"], "inner")
+    j = q.join(bounded_broadcast(feeds), ["source", "channel"], "inner")
     pages = j.withColumn("page_no", F.explode(F.sequence(F.lit(0), F.lit(max_pages - 1))))
     return pages.select("source", "channel", "query_pos", F.col("page_no").cast("int"),
                         search_url(F.col("base_url"), F.col("kw_param"), F.col("terms"),
@@ -499,7 +499,7 @@ def fetch_run_report(spark: SparkSession, folder: str) -> DataFrame:
     sizes = store.agg(F.count(F.lit(1)).alias("store_before")).withColumn("_one", F.lit(1)).join(
         new_store.agg(F.count(F.lit(1)).alias("store_after")).withColumn("_one", F.lit(1)), "_one")
     out = (total.join(unc, feeds, "left").join(counts, feeds, "left")
-           .withColumn("_one", F.lit(1)).join(F.broadcast(sizes), "_one"))
+           .withColumn("_one", F.lit(1)).join(F.broadcast(sizes), "_one"))  # one row
     return out.select(*feeds, _zero("total").alias("total"), _zero("uncached").alias("uncached"),
                       _zero("selected").alias("selected"), _zero("described").alias("described"),
                       _zero("deleted").alias("deleted"),

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 import jobloom.functions.html as _html
 import jobloom.functions.pages as _pages
 from jobloom.functions.pages import RECORD_FIELDS, detail_page, result_page
+from jobloom.session import bounded_broadcast
 
 # Ship the per-page helpers with the task closures, so executors need no
 # installed copy of this package.
@@ -102,7 +103,7 @@ def parse_result_pages(pages: DataFrame, feeds: DataFrame, keep: list | None = N
     """
     keep = keep or ["chain_id", "source", "channel", "query_pos", "page_no", "captured_at"]
     layouts = feeds.select("source", "channel", "layout").dropDuplicates(["source", "channel"])
-    joined = pages.join(F.broadcast(layouts), ["source", "channel"], "inner")
+    joined = pages.join(bounded_broadcast(layouts, bounded_by=feeds), ["source", "channel"], "inner")
     return _map_rows(joined, _parse_result_row, keep + ["layout"], ["layout", "html", "base_url"],
                      PAGE_PARSE_TYPE)
 

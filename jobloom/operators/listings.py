@@ -11,6 +11,7 @@ from jobloom.functions.text import title_kept
 from jobloom.operators.ordering import rank_over
 from jobloom.operators.search import QUERY_KEY, identified, query_labels
 from jobloom.schemas import LISTING_COLUMNS
+from jobloom.session import bounded_broadcast
 
 FEED = ["source", "channel"]
 LISTING_KEY = FEED + ["job_id"]
@@ -55,7 +56,7 @@ def repeated_labels(parts: str, label: str) -> Column:
 
 def _listing_columns(merged: DataFrame, feeds: DataFrame) -> DataFrame:
     seps = feeds.select(*FEED, "kw_sep").dropDuplicates(FEED)
-    out = (merged.join(F.broadcast(seps), FEED, "left")
+    out = (merged.join(bounded_broadcast(seps, bounded_by=feeds), FEED, "left")
            .select(*LISTING_KEY,
                    F.array_join(repeated_labels("_q", "kw_idx"), ", ").alias("kw_idx"),
                    F.call_function("array_join", repeated_labels("_q", "kw"),
@@ -104,7 +105,7 @@ def listings_from_summaries(per_query: DataFrame, queries: DataFrame, feeds: Dat
     single-term labels are read off the summaries, and labels are attached to
     one row per listing and query rather than to every hit."""
     labels = query_labels(None, queries, productive=per_query.select(*QUERY_KEY).distinct())
-    tagged = per_query.join(F.broadcast(labels), QUERY_KEY, "inner")
+    tagged = per_query.join(bounded_broadcast(labels, bounded_by=queries), QUERY_KEY, "inner")
     return _listing_columns(lists_per_key(tagged, LISTING_KEY, ["kw_idx", "kw"]), feeds)
 
 

@@ -79,7 +79,7 @@ def source_run_report(listings: DataFrame, kept: DataFrame, feeds: DataFrame) ->
                    F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept")))
     out = out.withColumn("produced", F.col("listings") > 0)
     any_produced = out.agg(F.bool_or("produced").alias("publishable")).withColumn("_one", F.lit(1))
-    return (out.withColumn("_one", F.lit(1)).join(F.broadcast(any_produced), "_one")
+    return (out.withColumn("_one", F.lit(1)).join(F.broadcast(any_produced), "_one")  # one row
             .select(*FEED, "listings", "kept", "produced",
                     F.coalesce("publishable", F.lit(False)).alias("publishable")))
 

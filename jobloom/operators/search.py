@@ -6,6 +6,8 @@ from typing import Optional
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from jobloom.session import bounded_broadcast
+
 FEED = ["source", "channel"]
 QUERY_KEY = FEED + ["query_pos"]
 
@@ -39,7 +41,7 @@ def search_postings(postings: DataFrame, queries: DataFrame) -> DataFrame:
     cond = [p["source"] == q["source"], p["channel"] == q["channel"],
             F.exists(q["_terms"], lambda t: F.coalesce(F.instr(p["_lt"], t) > 0, F.lit(False))
                      | F.coalesce(F.instr(p["_ld"], t) > 0, F.lit(False)))]
-    return (p.join(F.broadcast(q), cond, "inner")
+    return (p.join(bounded_broadcast(q, bounded_by=queries), cond, "inner")
             .select(p["source"], p["channel"], q["query_pos"], F.lit(0).alias("page_no"),
                     p["row_pos"], p["job_id"], p["title"], p["posted_date"], p["url"]))
 
@@ -96,4 +98,4 @@ def tag_search_hits(hits: DataFrame, queries: DataFrame) -> DataFrame:
     """Identified hits with the ``kw_idx`` and ``kw`` of the query that found them;
     hits whose query is unknown are dropped."""
     labels = query_labels(hits, queries)
-    return identified(hits).join(F.broadcast(labels), QUERY_KEY, "inner")
+    return identified(hits).join(bounded_broadcast(labels, bounded_by=queries), QUERY_KEY, "inner")

@@ -50,14 +50,19 @@ def materialized(df: DataFrame, name: str, partition_by: str | None = None) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000,
+                      bounded_by: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` is within ``max_rows``.
 
     Configuration tables (feeds, queries, stems, skills) are small by nature,
     but a caller may pass anything; beyond the bound the frame is returned
-    unhinted and the planner shuffles instead.
+    unhinted and the planner shuffles instead (with AQE splitting skewed
+    partitions).  ``bounded_by`` is a frame known to hold at least as many rows
+    as ``df``, such as the configuration table ``df`` is derived from; it is
+    counted instead, so a ``df`` that depends on large inputs is not computed
+    twice.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if (bounded_by if bounded_by is not None else df).limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
