@@ -11,7 +11,7 @@ from jobloom.plans.refresh import refresh_once
 from jobloom.plans.source_listings import page_hits, source_listings, stage_source_listings
 from jobloom.operators.store_ops import attach_descriptions
 from jobloom.schemas import STAGED_COLUMNS
-from jobloom.session import checkpointed
+from jobloom.session import checkpointed, small_list
 from jobloom.sources import staged_csv
 from jobloom.sources.publish import publish_board
 from jobloom.sources.store import load_description_store, write_description_store
@@ -49,7 +49,7 @@ def run_daily_refresh(spark: SparkSession, pages: DataFrame, feeds: DataFrame, q
             others = others.withColumn(c, F.lit(None).cast("string"))
     today = described.unionByName(others, allowMissingColumns=True)
 
-    sources = [r["source"] for r in feeds.select("source").distinct().collect()]
+    sources = small_list(feeds.select("source").distinct(), "source", "source")
     stage_source_listings(today, stage_root, sources)
 
     combined = staged_csv.scan_staged(spark, stage_root, STAGED_COLUMNS)
