@@ -28,6 +28,12 @@ def sf001():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd():
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

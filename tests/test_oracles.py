@@ -1,4 +1,5 @@
-"""Jobs compared with their reference SQL over the sf0.01 tables."""
+"""Jobs compared with their reference SQL over the sf0.01 tables and over the
+small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
@@ -12,11 +13,13 @@ JOB = {
 }
 
 
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(load_all()))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_reference_sql(spark, request, tables, name):
+    folder = request.getfixturevalue(tables)
     sql = load_all()[name]
     fn = JOB.get(name) or getattr(jobs, name)
-    df = fn(spark, sf001)
-    cols, expected = duck(sf001, sql)
+    df = fn(spark, folder)
+    cols, expected = duck(folder, sql)
     assert df.columns == cols
     assert_same_bag([tuple(r) for r in df.collect()], expected)
