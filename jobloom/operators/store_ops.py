@@ -42,14 +42,21 @@ def take_fetch_budget(uncached: DataFrame, limit: Optional[int] = 100) -> DataFr
     """The ``limit`` most relevant uncached postings per (scraper, remote_or_lab)
     with their 1-based ``pos``; ``None`` keeps all.
 
-    With a limit, Spark plans a per-partition top-k ahead of the shuffle; without
-    one, positions come from the distributed rank.
+    With a limit within ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark
+    plans a per-partition top-k ahead of the shuffle, so no task receives more
+    than ``limit`` rows per feed from each input partition.  Without a limit,
+    or with one beyond that threshold, positions come from the distributed
+    rank (postings are unique per feed, so ranks do not tie).
     """
     order = [F.col("kw_idx1").asc_nulls_last(), F.col("kw_num").desc_nulls_last(),
              F.col("job_id").asc_nulls_last()]
     cols = ["scraper", "remote_or_lab", "job_id", "url", "pos"]
-    if limit is None:
-        return rank_over(uncached, order, ["kw_idx1", "kw_num", "job_id"], within=FEED, name="pos").select(*cols)
+    threshold = int(uncached.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if limit is None or limit > threshold:
+        ranked = rank_over(uncached, order, ["kw_idx1", "kw_num", "job_id"], within=FEED, name="pos")
+        if limit is not None:
+            ranked = ranked.filter(F.col("pos") <= limit)
+        return ranked.select(*cols)
     w = Window.partitionBy(*FEED).orderBy(*order)
     return (uncached.withColumn("pos", F.row_number().over(w).cast("bigint"))
             .filter(F.col("pos") <= limit).select(*cols))

@@ -163,6 +163,27 @@ def test_store_refresh_steps(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, new.collect()))
 
 
+def test_budget_beyond_top_k_threshold_uses_the_rank(spark):
+    # Two feeds with ties on relevance, null keyword numbers and a hot feed.
+    rows = ([("hot", "r", f"j{i:03d}", f"u{i}", str(i % 4 + 1) + ", 1" * (i % 3)) for i in range(60)]
+            + [("hot", "r", f"n{i}", f"v{i}", None) for i in range(5)]
+            + [("cold", "l", f"c{i}", f"w{i}", "2") for i in range(4)])
+    uncached = store_ops.select_uncached(
+        spark.createDataFrame(rows, "scraper string, remote_or_lab string, job_id string, url string, "
+                                    "kw_idx string"),
+        spark.createDataFrame([], "job_id string, source string"))
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    top_k = sorted(map(tuple, store_ops.take_fetch_budget(uncached, 7).collect()))
+    before = spark.conf.get(key)
+    spark.conf.set(key, "5")
+    try:
+        ranked = sorted(map(tuple, store_ops.take_fetch_budget(uncached, 7).collect()))
+    finally:
+        spark.conf.set(key, before)
+    assert ranked == top_k
+    assert len(top_k) == 7 + 4
+
+
 def test_requests_and_results(spark):
     store = spark.createDataFrame([("a", "s", "x" * 100, None), ("b", "s", "y" * 101, None), ("c", "s", "z" * 5000, None)],
                                   "job_id string, source string, description string, ai_summary string") \
