@@ -199,3 +199,20 @@ def test_requests_and_results(spark):
         "source string, job_id string, status string, content string")
     got = [tuple(r) for r in analysis.parse_analysis_results(resp).collect()]
     assert got == [("s", "b", "S", "", None)]
+
+
+def test_bounded_broadcast_hints_only_within_the_bound(spark):
+    from jobloom.session import bounded_broadcast
+
+    big = spark.range(50).withColumnRenamed("id", "k")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "k bigint, v string")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(bounded_broadcast(small, max_rows=3))
+    assert not hinted(bounded_broadcast(small, max_rows=2))
+    assert hinted(bounded_broadcast(small, max_rows=2, bounded_by=small.limit(1)))
+    want = sorted(map(tuple, big.join(small, "k").collect()))
+    for side in (bounded_broadcast(small, max_rows=3), bounded_broadcast(small, max_rows=2)):
+        assert sorted(map(tuple, big.join(side, "k").collect())) == want
