@@ -22,7 +22,7 @@ from jobloom.plans.board import build_job_board, rank_board, recent_board_rows
 from jobloom.operators.listings import hit_summaries, listings_from_summaries, merge_summaries
 from jobloom.plans.source_listings import ranked_listings, source_listings
 from jobloom.schemas import EXTRACTED_HIT_COLUMNS, STORE_SCHEMA
-from jobloom.sources.store import conform_store, path_exists, versions
+from jobloom.sources.store import _fs, conform_store, path_exists, versions
 from jobloom.session import small_list
 from jobloom.streaming.state import (read_before, read_latest, read_sources_before, read_stream,
                                      run_available, write_sources_version, write_version)
@@ -138,30 +138,48 @@ RESOLVED_DDL = ("source string, job_id string, attempt int, description string,
                 "page_education string, fetched_at timestamp_ntz")
 
 
+def _logged_batches(spark: SparkSession, root: str) -> list:
+    """Batch ids with a partition under an append-only log, ascending."""
+    fs, p, _ = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(int(n[6:]) for n in names if n.startswith("batch=") and n[6:].isdigit())
+
+
 def stream_detail_pages_to_store(spark: SparkSession, pages_path: str, store: DataFrame, work: str,
-                                 files_per_batch: Optional[int] = None) -> DataFrame:
+                                 files_per_batch: Optional[int] = None, snapshot_every: int = 10) -> DataFrame:
     """Upsert descriptions into the store as detail captures arrive.
 
-    The first resolving attempt per key is kept across batches (a smaller
-    attempt arriving later replaces a larger one); every batch writes a new
-    store snapshot, ``fetched_date`` being the resolved capture's date.
+    A batch parses only its own pages and appends the attempts it resolved to
+    an append-only log (``batch=<id>``, rewritten if the batch is replayed),
+    so its cost follows the batch, not the store.  The store as of any batch
+    is the starting store upserted with the first resolving attempt per key
+    over the log up to that batch (a smaller attempt arriving later replaces
+    a larger one), ``fetched_date`` being the resolved capture's date.  A
+    store snapshot is written every ``snapshot_every`` batches and at the end
+    of each run; the returned store is the newest snapshot.
     """
     schema = _schema_of(spark, pages_path)
-    state_root, store_root = f"{work}/resolved", f"{work}/store"
+    log_root, store_root = f"{work}/resolved", f"{work}/store"
     rschema = spark.createDataFrame([], RESOLVED_DDL).schema
     base = conform_store(store)
 
+    def store_as_of(batch_id: int) -> DataFrame:
+        logged = _arrived(spark, log_root, batch_id, rschema).select(*rschema.fieldNames())
+        first = resolve_fetch_attempts(logged.withColumn("resolved", F.lit(True)))
+        return upsert_descriptions(base, described_rows(first, F.date_format("fetched_at", "yyyy-MM-dd")))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = resolve_fetch_attempts(parse_detail_pages(batch))
-        prior = read_before(spark, state_root, batch_id, rschema)
-        both = prior.unionByName(fresh.select(*rschema.fieldNames()))
-        state = resolve_fetch_attempts(both.withColumn("resolved", F.lit(True)))
-        write_version(state.select(*rschema.fieldNames()), state_root, batch_id)
-        current = read_before(spark, state_root, batch_id + 1, rschema)
-        rows = described_rows(current, F.date_format("fetched_at", "yyyy-MM-dd"))
-        write_version(upsert_descriptions(base, rows), store_root, batch_id)
+        _append(fresh.select(*rschema.fieldNames()), log_root, batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            write_version(store_as_of(batch_id), store_root, batch_id)
 
     run_available(spark, read_stream(spark, pages_path, schema, files_per_batch), handle, f"{work}/checkpoint")
-    if not versions(spark, store_root):
+    logged = _logged_batches(spark, log_root)
+    if not logged:
         return base
+    if logged[-1] not in versions(spark, store_root):
+        write_version(store_as_of(logged[-1]), store_root, logged[-1])
     return read_latest(spark, store_root, STORE_SCHEMA)

@@ -88,3 +88,13 @@ def test_detail_pages_to_store(spark, small, workdir):
     resolved = resolve_fetch_attempts(parse_detail_pages(pages))
     want = upsert_descriptions(store, described_rows(resolved, F.date_format("fetched_at", "yyyy-MM-dd")))
     assert_same_bag(_rows(got.select(*want.columns)), _rows(want))
+
+
+def test_detail_pages_to_store_with_a_snapshot_every_batch(spark, small, workdir):
+    pages = spark.read.parquet(f"{small}/detail_pages.parquet")
+    store = spark.read.parquet(f"{small}/description_store.parquet")
+    got = _run_in_two_stops(spark, pages, workdir, lambda inbox, work: streams.stream_detail_pages_to_store(
+        spark, inbox, store, work, 1, snapshot_every=1))
+    resolved = resolve_fetch_attempts(parse_detail_pages(pages))
+    want = upsert_descriptions(store, described_rows(resolved, F.date_format("fetched_at", "yyyy-MM-dd")))
+    assert_same_bag(_rows(got.select(*want.columns)), _rows(want))
