@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobloom.llm.decontamination import find_contamination, is_contaminated
 from jobloom.llm.language_id import fold, identify_language, learn_dictionaries
+from jobloom.llm.near_dedup import near_duplicate_classes
 from jobloom.llm.quality_rules import COUNTS, judge_quality
 from jobloom.llm.sharding import balanced_shards
 from jobloom.llm.substring_dedup import remove_repeated_passages
@@ -52,3 +53,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without passages that earlier ones hold."""
     return remove_repeated_passages(table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-equal texts each document belongs to."""
+    return near_duplicate_classes(table(spark, folder, "documents"))
