@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobloom.llm.decontamination import find_contamination, is_contaminated
 from jobloom.llm.language_id import fold, identify_language, learn_dictionaries
+from jobloom.llm.main_text import extract_main_text
 from jobloom.llm.near_dedup import near_duplicate_classes
+from jobloom.llm.packing import pack_texts
+from jobloom.llm.quality_model import fit_quality_model, score_quality
 from jobloom.llm.quality_rules import COUNTS, judge_quality
 from jobloom.llm.sharding import balanced_shards
 from jobloom.llm.substring_dedup import remove_repeated_passages
 
+from jobloom.llm.training_order import write_training_order
+
+#: The tokenizer file and the id that ends each text.
+TOKENIZER, END_ID = "word_bpe_49k.json", 2
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -51,10 +65,37 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without passages that earlier ones hold."""
+    words = F.trim(F.regexp_replace("kept_text", "[ \\t-\\r]+", " "))
     return remove_repeated_passages(table(spark, folder, "documents")).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+        "row.doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-equal texts each document belongs to."""
     return near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    return (pack_texts(table(spark, folder, "documents"), tokenizer_file(), END_ID)
+            .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences in a keyed random order, written as
+    shards of equal records; returns where each piece of a document went."""
+    return write_training_order(table(spark, folder, "documents"), tokenizer_file(), END_ID, key=20240607)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every captured page."""
+    return extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document; a fifth of the ids is held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    labelled = docs.where(~held_out).join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    return score_quality(docs, fit_quality_model(labelled)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -138,19 +138,20 @@ def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
             gone = ws.covered(mine, window, len(words.starts)) | np.repeat(copy[lo:hi] & (n >= window), n)
             removed = np.add.reduceat(np.append(gone, 0).astype(np.int64), words.bounds[:-1]) * (n > 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[lo:hi], pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
-                 ws.joined_words(words, ~gone)], names=["doc_id", "n_words", "n_removed", "kept_text"])
+                [batch.column("row")[lo:hi], pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
+                 ws.without_words(words, gone)], names=["row", "n_words", "n_removed", "kept_text"])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, max_sketch_bits: int = 30) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept_text`` for each row of ``docs``
-    (``doc_id, text``; other columns are ignored).
+def remove_repeated_passages(docs: DataFrame, window: int = 50, max_sketch_bits: int = 30,
+                             keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``row, n_words, n_removed, kept_text`` for each row of ``docs``
+    (``doc_id, text``); ``row`` is a struct of the columns named in ``keep``.
 
-    ``kept_text`` holds the words that stay, joined by single spaces.  The
-    sketch has about eight cells per anchor, up to ``2**max_sketch_bits``
-    cells; one bit of each goes to every task.
+    ``kept_text`` is the text without the removed words and the white space
+    after them.  The sketch has about eight cells per anchor, up to
+    ``2**max_sketch_bits`` cells; one bit of each goes to every task.
     """
-    docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"), "text")
+    docs = docs.select(F.struct(*keep).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"), "text")
     keys = materialized(docs.select("doc", F.md5("text").alias("key"), F.octet_length("text").alias("size"))
                         .where("size > 0"), "text-keys")
     n_bytes = keys.agg(F.sum("size")).first()[0] or 0
@@ -166,7 +167,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, max_sketch_bits:
              .groupBy("doc").agg(F.collect_list("pos").alias("found")))
     marks = copies.withColumn("copy", F.lit(True)).join(spots, "doc", "full_outer")
     return (docs.join(marks, "doc", "left")
-            .select("doc_id", "text", F.coalesce("copy", F.lit(False)).alias("copy"),
+            .select("row", "text", F.coalesce("copy", F.lit(False)).alias("copy"),
                     F.coalesce("found", F.array().cast("array<int>")).alias("found"))
-            .mapInArrow(lambda b: _cut(b, window), docs.select("doc_id").schema.add("n_words", "long")
+            .mapInArrow(lambda b: _cut(b, window), docs.select("row").schema.add("n_words", "long")
                         .add("n_removed", "long").add("kept_text", "string")))

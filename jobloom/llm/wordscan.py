@@ -131,17 +131,16 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     return np.cumsum(step[:n]) > 0
 
 
-def joined_words(words: Words, keep: np.ndarray) -> pa.Array:
-    """Each text's kept words, joined by single spaces."""
-    begin = words.starts[keep]
-    size = words.ends[keep] - begin + 1
-    out_end = np.cumsum(size)
-    total = int(out_end[-1]) if len(size) else 0
-    source = np.arange(total) + np.repeat(begin - (out_end - size), size)
-    joined = np.append(words.data, np.uint8(0x20))[source]
-    joined[out_end - 1] = 0x20
-    kept_before = np.concatenate([[0], np.cumsum(keep)])[words.bounds]
-    edges = np.concatenate([[0], out_end])[kept_before]
-    # The space after a text's last word is left out of its slice.
-    texts = [joined[a:max(a, b - 1)].tobytes() for a, b in zip(edges[:-1], edges[1:])]
-    return pa.array(texts, pa.binary()).cast(pa.string())
+def without_words(words: Words, gone: np.ndarray) -> pa.Array:
+    """The texts without some of their words and the white space after these."""
+    after = np.minimum(np.append(words.starts[1:], len(words.data)), words.offsets[1:][_text_of(words)])
+    step = np.zeros(len(words.data) + 1, np.int32)
+    np.add.at(step, words.starts[gone], 1)
+    np.add.at(step, after[gone], -1)
+    keep = np.cumsum(step[:-1]) == 0
+    offsets = np.concatenate([[0], np.cumsum(keep)])[words.offsets]
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(words.data[keep]))
+
+
+def _text_of(words: Words) -> np.ndarray:
+    return np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
