@@ -1,7 +1,7 @@
 """Finding benchmark passages in training texts with suffix arrays.
 
-Each task builds suffix arrays over the words of its texts, one per shard of a
-few megabytes, and binary-searches every benchmark suffix in them.  Only
+Each task builds suffix arrays over the words of its texts, one per shard of
+about a megabyte, and binary-searches every benchmark suffix in them.  Only
 suffixes that start with two words standing side by side somewhere in the
 benchmark are kept in the array: no other suffix can match.  A search compares
 ``window`` words (the whole item if it is shorter), so every training suffix in
@@ -27,7 +27,7 @@ from jobloom.llm import wordscan as ws
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 PAIR_BITS = 22
 MATCH = "struct<item_id:bigint,item_start:int,doc_start:int,n_words:int>"
 

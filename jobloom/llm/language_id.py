@@ -80,7 +80,7 @@ def _identify(batches: Iterable[pa.RecordBatch], content: dict[str, bytes], min_
     coders = language_coders(content)
     for batch in batches:
         langs, scores, accepted = [], [], []
-        for text in batch.column("text").to_pylist():
+        for text in map(pa.StringScalar.as_py, batch.column("text")):
             if not coders or text is None or not any(map(str.isalpha, text)):
                 langs.append(UNKNOWN), scores.append(0.0), accepted.append(False)
                 continue
@@ -92,7 +92,7 @@ def _identify(batches: Iterable[pa.RecordBatch], content: dict[str, bytes], min_
                                          names=["doc_id", "lang_pred", "score", "accepted"])
 
 
-def identify_language(docs: DataFrame, content: dict[str, bytes], min_margin: float = 0.01) -> DataFrame:
+def identify_language(docs: DataFrame, content: dict[str, bytes], min_margin: float = 0.005) -> DataFrame:
     """``doc_id, lang_pred, score, accepted`` for each row of ``docs``; the
     score is the share of bytes saved against the runner-up."""
     schema = (docs.select("doc_id").schema.add("lang_pred", "string").add("score", "double")

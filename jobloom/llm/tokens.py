@@ -35,7 +35,7 @@ class WordTokenizer:
     """``encode(text)`` gives the ids as little-endian unsigned integers of
     ``width`` bytes, the same ids as the tokenizer file gives."""
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 150_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)

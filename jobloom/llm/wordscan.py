@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
-from functools import lru_cache
 from typing import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark import cloudpickle
 # Executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 #: Words are runs of anything but white space (space, tab to carriage return).
 NON_SPACE = np.ones(256, bool)
@@ -58,17 +57,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse, modulo 2**64."""
-    up = np.full(size, base, np.uint64)
-    down = np.full(size, pow(base, -1, 2**64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, max(1 << 20, 1 << max(n, 1).bit_length()))
+    """``n`` or more powers of an odd base and of its inverse, modulo 2**64;
+    the latest few are kept for the next block."""
+    if base not in _POWERS or not n <= len(_POWERS[base][0]) <= 4 * n + (1 << 20):
+        size = -(-n // (1 << 16)) << 16
+        up, down = np.full(size, base, np.uint64), np.full(size, pow(base, -1, 2**64), np.uint64)
+        up[0] = down[0] = 1
+        _POWERS.pop(base, None)
+        if len(_POWERS) > 5:
+            _POWERS.clear()
+        _POWERS[base] = np.cumprod(up), np.cumprod(down)
+    return _POWERS[base]
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
