@@ -8,9 +8,8 @@ from pyspark.sql import Column, functions as F
 
 from jobloom.functions.text import strip_ws
 
-# Largest day offset accepted from relative text; beyond it the text is
-# treated as unrecognised, so date arithmetic can never overflow.
-MAX_OFFSET_DAYS = 1_000_000
+# Offsets that reach back further than this date give this date.
+EARLIEST = "0001-01-01"
 
 
 def as_date(as_of) -> Column:
@@ -31,16 +30,18 @@ def posted_on(raw: Column, as_of) -> Column:
     7N or 30N days, N being the first space-separated token as a
     non-negative integer; otherwise a real month/day/year date with a
     four-digit year.  Anything else (``''``, ISO dates, ``30+ days ago``,
-    ``a week ago``) gives ``as_of``; null stays null.
+    ``a week ago``) gives ``as_of``; null stays null.  No date lies before
+    year 1, however large N is.
     """
     day0 = as_date(as_of)
     s = F.lower(strip_ws(raw))
     token = F.split(s, " ", 2).getItem(0)
-    n = F.when(token.rlike("^[0-9]{1,9}$"), token.cast("bigint"))
+    reach = F.datediff(day0, F.lit(EARLIEST).cast("date"))
+    # A number too long for 64 bits reaches back to the earliest date as well.
+    n = F.when(token.rlike("^[0-9]+$"), F.least(F.coalesce(token.try_cast("bigint"), reach), reach))
 
     def minus(days: Column) -> Column:
-        return F.when(days.isNotNull() & (days <= MAX_OFFSET_DAYS),
-                      F.date_sub(day0, days.cast("int"))).otherwise(day0)
+        return F.when(days.isNotNull(), F.date_sub(day0, F.least(days, reach).cast("int"))).otherwise(day0)
 
     mdy = F.when(s.rlike("^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
                  F.try_to_date(s, "M/d/yyyy"))
@@ -55,11 +56,6 @@ def posted_on(raw: Column, as_of) -> Column:
     )
 
 
-def with_posted_on(df, as_of, raw: str = "posted_date", out: str = "posted_on"):
-    """Add the normalised date of ``raw`` as ``out``."""
-    return df.withColumn(out, posted_on(F.col(raw), as_of))
-
-
 def filter_recent(df, as_of, days: int = 90, raw: str = "posted_date"):
     """Keep rows posted on or after ``as_of - days`` (future dates kept, unknown
     dates dropped) and rewrite ``raw`` as ``MM/dd/yyyy``."""

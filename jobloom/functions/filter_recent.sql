@@ -3,7 +3,7 @@ WITH s AS (
   SELECT *, lower(regexp_replace(posted_date, '^[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]+|[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]+$', '', 'g')) AS t
   FROM staged_listings),
 n AS (
-  SELECT *, CASE WHEN regexp_full_match(split_part(t, ' ', 1), '[0-9]{1,9}')
+  SELECT *, CASE WHEN regexp_full_match(split_part(t, ' ', 1), '[0-9]{1,16}')
                  THEN CAST(split_part(t, ' ', 1) AS BIGINT) END AS n FROM s),
 d AS (
   SELECT *,
@@ -11,11 +11,11 @@ d AS (
        WHEN t = 'today' THEN DATE '2026-06-30'
        WHEN t = 'yesterday' THEN DATE '2026-06-30' - 1
        WHEN contains(t, 'day ago') OR contains(t, 'days ago') THEN
-            CASE WHEN n IS NOT NULL AND n <= 1000000 THEN DATE '2026-06-30' - CAST(n AS INTEGER) ELSE DATE '2026-06-30' END
+            CASE WHEN n IS NOT NULL THEN DATE '2026-06-30' - CAST(least(n, 739796) AS INTEGER) ELSE DATE '2026-06-30' END
        WHEN contains(t, 'week ago') OR contains(t, 'weeks ago') THEN
-            CASE WHEN n IS NOT NULL AND n * 7 <= 1000000 THEN DATE '2026-06-30' - CAST(n * 7 AS INTEGER) ELSE DATE '2026-06-30' END
+            CASE WHEN n IS NOT NULL THEN DATE '2026-06-30' - CAST(least(n * 7, 739796) AS INTEGER) ELSE DATE '2026-06-30' END
        WHEN contains(t, 'month ago') OR contains(t, 'months ago') THEN
-            CASE WHEN n IS NOT NULL AND n * 30 <= 1000000 THEN DATE '2026-06-30' - CAST(n * 30 AS INTEGER) ELSE DATE '2026-06-30' END
+            CASE WHEN n IS NOT NULL THEN DATE '2026-06-30' - CAST(least(n * 30, 739796) AS INTEGER) ELSE DATE '2026-06-30' END
        ELSE coalesce(CASE WHEN regexp_full_match(t, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
                           THEN CAST(try_strptime(t, '%m/%d/%Y') AS DATE) END, DATE '2026-06-30')
   END AS posted_on FROM n)

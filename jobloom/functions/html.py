@@ -105,8 +105,10 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("[document]", {}, None)
         self.open: List[Element] = [self.root]
+        self.in_text = False  # the last thing read was text
 
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         cur = self.open[-1]
         # A repeated attribute keeps its last value.
         el = Element(tag, {k: ("" if v is None else v) for k, v in attrs}, cur)
@@ -120,17 +122,24 @@ class _Builder(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        self.in_text = False
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
                 return
 
     def handle_data(self, data):
-        if data:
-            self.open[-1].children.append(data)
+        # A stray "<" makes the tokenizer hand over one text in several pieces.
+        children = self.open[-1].children
+        if self.in_text:
+            children[-1] += data
+        elif data:
+            children.append(data)
+            self.in_text = True
 
     def handle_comment(self, data):
         self.open[-1].children.append(Comment(data))
+        self.in_text = False
 
 
 def parse(html: str) -> Element:
@@ -143,8 +152,3 @@ def parse(html: str) -> Element:
         # A tokenizer failure keeps the tree built so far.
         pass
     return b.root
-
-
-def fragment_text(markup: str, sep: str = " ") -> str:
-    """Text of an HTML fragment: tags removed, stripped pieces joined by ``sep``."""
-    return parse(markup).text(sep)

@@ -15,7 +15,7 @@ def kw_idx1(kw_idx: Column) -> Column:
     integer that fits 64 bits gives null.
     """
     first = F.substring_index(kw_idx, ", ", 1)
-    return F.when(first.rlike("^-?[0-9]{1,18}$"), first.cast("bigint"))
+    return F.when(first.rlike("^-?[0-9]+$"), first.try_cast("bigint"))
 
 
 def with_relevance(df, kw_idx: str = "kw_idx"):

@@ -360,7 +360,7 @@ def build_search_requests(spark: SparkSession, folder: str, max_pages: int = 3)
     feeds = _t(spark, folder, "search_feeds").dropDuplicates(["source", "channel"])
     q = search.queries_once(_t(spark, folder, "search_queries"))
     j = q.join(bounded_broadcast(feeds), ["source", "channel"], "inner")
-    pages = j.withColumn("page_no", F.explode(F.sequence(F.lit(0), F.lit(max_pages - 1))))
+    pages = j.filter(F.lit(max_pages > 0)).withColumn("page_no", F.explode(F.sequence(F.lit(0), F.lit(max_pages - 1))))
     return pages.select("source", "channel", "query_pos", F.col("page_no").cast("int"),
                         search_url(F.col("base_url"), F.col("kw_param"), F.col("terms"),
                                    F.col("page_no")).alias("url"))
@@ -480,26 +480,29 @@ def fetch_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of what one description refresh run saw, chose, resolved and stored."""
     staged = _t(spark, folder, "staged_listings")
     store = _t(spark, folder, "description_store")
-    new_store, selected = refresh_plan.refresh_once(staged, store, _t(spark, folder, "detail_pages"),
-                                                    FETCH_LIMIT, AS_OF)
+    uncached = materialized(store_ops.select_uncached(staged, store), "uncached")
+    selected = materialized(store_ops.take_fetch_budget(uncached, FETCH_LIMIT), "selected")
+    resolved = materialized(refresh_plan.resolve_selected(_t(spark, folder, "detail_pages"), selected), "resolved")
+    fetched = F.date_format(F.lit(AS_OF.isoformat()).cast("date"), "yyyy-MM-dd")
+    new_store = store_ops.upsert_descriptions(store, store_ops.described_rows(resolved, fetched))
+
     feeds = ["scraper", "remote_or_lab"]
-    total = staged.groupBy(*feeds).agg(F.count(F.lit(1)).alias("total"))
-    unc = store_ops.select_uncached(staged, store).groupBy(*feeds).agg(F.count(F.lit(1)).alias("uncached"))
-    resolved = store_ops.resolve_fetch_attempts(parse_detail_pages(
-        _t(spark, folder, "detail_pages").join(
-            selected.select(F.col("scraper").alias("source"), "job_id").distinct(),
-            ["source", "job_id"], "left_semi")))
+    gone = F.coalesce("deleted", F.lit(False))
     sel = selected.join(resolved.select(F.col("source").alias("scraper"), "job_id", "description", "deleted"),
                         ["scraper", "job_id"], "left")
-    counts = sel.groupBy(*feeds).agg(
-        F.count(F.lit(1)).alias("selected"),
-        F.count_if(F.coalesce(F.col("description") != "", F.lit(False))
-                   & ~F.coalesce("deleted", F.lit(False))).alias("described"),
-        F.count_if(F.coalesce("deleted", F.lit(False))).alias("deleted"))
-    sizes = store.agg(F.count(F.lit(1)).alias("store_before")).withColumn("_one", F.lit(1)).join(
-        new_store.agg(F.count(F.lit(1)).alias("store_after")).withColumn("_one", F.lit(1)), "_one")
-    out = (total.join(unc, feeds, "left").join(counts, feeds, "left")
-           .withColumn("_one", F.lit(1)).join(F.broadcast(sizes), "_one"))  # one row
+    # Counts are added up in one grouping, in which feeds without a channel are
+    # groups like any other.
+    count = lambda df, **flags: df.select(*feeds, *[
+        flags.get(c, F.lit(False)).cast("bigint").alias(c)
+        for c in ("total", "uncached", "selected", "described", "deleted")])
+    counts = (count(staged, total=F.lit(True)).unionByName(count(uncached, uncached=F.lit(True)))
+              .unionByName(count(sel, selected=F.lit(True), deleted=gone,
+                                 described=F.coalesce(F.col("description") != "", F.lit(False)) & ~gone))
+              .groupBy(*feeds).agg(*[F.sum(c).alias(c) for c in ("total", "uncached", "selected", "described", "deleted")]))
+    sizes = (store.select(F.lit(1).alias("before"), F.lit(0).alias("after"))
+             .unionByName(new_store.select(F.lit(0).alias("before"), F.lit(1).alias("after")))
+             .agg(F.sum("before").alias("store_before"), F.sum("after").alias("store_after")).withColumn("_one", F.lit(1)))
+    out = counts.withColumn("_one", F.lit(1)).join(F.broadcast(sizes), "_one")  # one row
     return out.select(*feeds, _zero("total").alias("total"), _zero("uncached").alias("uncached"),
                       _zero("selected").alias("selected"), _zero("described").alias("described"),
                       _zero("deleted").alias("deleted"),

@@ -17,10 +17,9 @@ FEED = ["scraper", "remote_or_lab"]
 
 
 def feed_rounds(staged: DataFrame) -> DataFrame:
-    """Number each staged row's feed within its source: remote (or a source's
-    only feed) first, lab second, any other channel after; feeds of different
-    sources share a round.  The distinct round numbers are a tiny aggregate."""
-    order = (F.when(F.col("remote_or_lab").isNull() | (F.col("remote_or_lab") == "remote"), 0)
+    """Number each staged row's feed: remote first, lab second, then the rest,
+    rows without a channel included; feeds of different sources share a round.  The distinct round numbers are a tiny aggregate."""
+    order = (F.when(F.col("remote_or_lab") == "remote", 0)
              .when(F.col("remote_or_lab") == "lab", 1).otherwise(2))
     return staged.withColumn("_round", order)
 
@@ -91,21 +90,28 @@ def _tried_keys(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(*done).select("scraper", "job_id")
 
 
-def _committed_runs(spark: SparkSession, root: str) -> list:
+def _committed(spark: SparkSession, root: str, kind: str) -> list:
+    """Numbers ``n`` of the committed folders ``<root>/<kind>=<n>``, sorted."""
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("run=") and name[4:].isdigit() and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[4:]))
-    return sorted(out)
+    found = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith(f"{kind}=")]
+    return sorted(int(path.getName().partition("=")[2]) for path in found
+                  if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+
+
+def _committed_runs(spark: SparkSession, root: str) -> list:
+    """Runs of the catch-up under way; a closed one's runs no longer count."""
+    closed = (_committed(spark, root, "closed") or [0])[-1]
+    return [n for n in _committed(spark, root, "run") if n >= closed]
+
+
+def _next_run(spark: SparkSession, root: str) -> int:
+    return max([n + 1 for n in _committed(spark, root, "run")] + _committed(spark, root, "closed") + [0])
 
 
 def catch_up(spark: SparkSession, staged: DataFrame, store_root: str, detail_pages: DataFrame,
-             limit: Optional[int] = 100, as_of=None, max_runs: int = 10_000) -> DataFrame:
+             limit: Optional[int] = 100, as_of=None, max_runs: Optional[int] = None) -> DataFrame:
     """Repeat budgeted runs until a run selects nothing new, writing each store
     snapshot as a new version under ``store_root`` and each run's selected keys
     as a delta beside it.
@@ -113,7 +119,9 @@ def catch_up(spark: SparkSession, staged: DataFrame, store_root: str, detail_pag
     A restart resumes from the newest committed snapshot and the committed
     deltas.  Keys tried in an earlier run of the same catch-up are not selected
     again, so the final store is the one a single unlimited run gives, whatever
-    the limit.
+    the limit.  When nothing is pending the catch-up is closed, and the next one
+    tries the keys that failed once more.  ``max_runs`` stops earlier, to be
+    resumed by the next call.
 
     Every run sees the same candidates: the uncached keys of each feed against
     the store the catch-up starts from, since every key stored later was
@@ -140,8 +148,8 @@ def catch_up(spark: SparkSession, staged: DataFrame, store_root: str, detail_pag
         return start
     pages = detail_pages.join(keys.distinct(), ["source", "job_id"], "left_semi")
     resolved_all = checkpointed(resolve_fetch_attempts(parse_detail_pages(pages)))
-    run = (_committed_runs(spark, tried_root) or [-1])[-1] + 1
-    for _ in range(max_runs):
+    run = first = _next_run(spark, tried_root)
+    while max_runs is None or run - first < max_runs:
         tried = _tried_keys(spark, tried_root)
         skip = tried
         batches, found = [], []
@@ -157,6 +165,7 @@ def catch_up(spark: SparkSession, staged: DataFrame, store_root: str, detail_pag
         for b in batches[1:]:
             picked = picked.unionByName(b)
         if picked.isEmpty():
+            spark.range(1).write.mode("overwrite").parquet(f"{tried_root}/closed={run}")
             break
         # A picked key is a candidate, so it is absent from the store this
         # catch-up started from and was never picked before; a later feed of the

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from typing import Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -24,6 +25,17 @@ CSV_OPTIONS = dict(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhi
 READ_NULL = "\u0000"
 
 
+def folder_name(source: str) -> str:
+    """A folder name that stands for any source name.  Spark and Hadoop skip
+    folders that begin with a dot or an underscore, so these are encoded too."""
+    name = quote(source, safe=" ")
+    return "%" if not name else f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" else name
+
+
+def source_name(folder: str) -> str:
+    return "" if folder == "%" else unquote(folder)
+
+
 def filled_columns(df: DataFrame, by: str, columns: Sequence[str]) -> dict:
     """Per value of ``by``: the columns with at least one non-null value, in order.
 
@@ -37,8 +49,8 @@ def filled_columns(df: DataFrame, by: str, columns: Sequence[str]) -> dict:
 def stage_listings(df: DataFrame, root: str, sources: Sequence[str] | None = None,
                    by: str = "scraper", columns: Sequence[str] | None = None) -> dict:
     """Write one CSV dataset per source under ``root/<source>``, replacing only
-    the sources written.  Every name in ``sources`` gets a dataset, empty (header
-    of the key column only) if it has no rows.  Returns the written paths.
+    the sources written.  Every name in ``sources`` gets a dataset, empty with
+    all columns if it has no rows.  Returns the written paths.
 
     The rows are first written once, partitioned by source, so the plan that
     produced them runs once and each source's write reads only its own part;
@@ -50,10 +62,10 @@ def stage_listings(df: DataFrame, root: str, sources: Sequence[str] | None = Non
     names = list(dict.fromkeys(list(sources or []) + sorted(k for k in present if k is not None)))
 
     def write(name: str) -> tuple:
-        cols = [c for c in columns if c == by or c in present.get(name, [])]
+        cols = [c for c in columns if c == by or c in present.get(name, columns)]
         if by not in cols:
             cols = [by] + cols
-        path = f"{root.rstrip('/')}/{name}"
+        path = f"{root.rstrip('/')}/{folder_name(name)}"
         staged.filter(F.col(by) == name).select(*cols).write.mode("overwrite") \
             .options(**CSV_OPTIONS).csv(path)
         return name, path
@@ -69,7 +81,7 @@ def list_datasets(spark: SparkSession, root: str) -> list:
     fs, p, _ = _fs(spark, root)
     if not fs.exists(p):
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p)
+    return sorted(source_name(st.getPath().getName()) for st in fs.listStatus(p)
                   if st.isDirectory() and not st.getPath().getName().startswith(("_", ".")))
 
 
@@ -88,7 +100,7 @@ def scan_staged(spark: SparkSession, root: str, columns: Sequence[str] = STAGED_
     its own header, ``by`` is the dataset name, absent columns are null."""
     frames = []
     for name in list_datasets(spark, root):
-        df = read_dataset(spark, f"{root.rstrip('/')}/{name}").withColumn(by, F.lit(name))
+        df = read_dataset(spark, f"{root.rstrip('/')}/{folder_name(name)}").withColumn(by, F.lit(name))
         frames.append(df.select(*[(F.col(c) if c in df.columns else F.lit(None).cast("string")).alias(c)
                                   for c in columns]))
     if not frames:

@@ -21,14 +21,14 @@ def test_posted_dates(spark):
              ("12/31/2030", D(2030, 12, 31)), ("1 year ago", D(2024, 3, 31)), ("2020-01-01", D(2024, 3, 31)),
              ("1/5/24", D(2024, 3, 31)), ("2/30/2024", D(2024, 3, 31)), ("", D(2024, 3, 31)),
              ("30+ days ago", D(2024, 3, 31)), ("a week ago", D(2024, 3, 31)), (None, None),
-             ("  TODAY\t", D(2024, 3, 31)), ("99999999 days ago", D(2024, 3, 31))]
+             ("  TODAY\t", D(2024, 3, 31)), ("99999999 days ago", D(1, 1, 1)), ("12345678901234567890123 weeks ago", D(1, 1, 1))]
     df = spark.createDataFrame(cases, "raw string, want date")
     got = df.select("want", posted_on(F.col("raw"), "2024-03-31").alias("got")).collect()
     assert [r.got for r in got] == [r.want for r in got]
     kept = filter_recent(df.withColumnRenamed("raw", "posted_date"), "2024-03-31", 90).collect()
     assert {r.posted_date for r in kept} >= {"01/01/2024", "01/05/2024", "12/31/2030"}
     assert "12/31/2023" not in {r.posted_date for r in kept}
-    assert len(kept) == len(cases) - 2  # 13 weeks ago and null go
+    assert len(kept) == len(cases) - 4  # 13 weeks ago, the two oldest and null go
 
 
 def test_summary_and_education(spark):
