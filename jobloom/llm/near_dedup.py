@@ -11,8 +11,11 @@ Documents that agree in all components of a band meet in a bucket.  There each
 is compared with one pivot, the member with the most company over all bands,
 and linked if the plain Jaccard similarity of the whole shingle sets reaches
 the threshold.  Members that fail get a new pivot among themselves, for as long
-as that finds links.  So no bucket is expanded into pairs, and a group of any
-size costs one comparison per member.  Classes are the connected components.
+as that finds links.  This joins most of a large group at one comparison per
+member.  Buckets that still hold several classes are then compared in full,
+member by member across classes, in blocks of bounded size that return only
+links.  So every two documents that meet in a bucket and reach the threshold
+share a class.  Classes are the connected components.
 
 Equal texts are one document from the start.  Texts without words match only
 their exact copies; texts of fewer than five words are one shingle.  Null texts
@@ -35,6 +38,8 @@ from jobloom.session import bounded_broadcast, materialized
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE = 5
+#: Bytes of shingles, and what each member counts besides them, in one block of a bucket.
+BLOCK_BYTES, MEMBER_BYTES = 4 << 20, 4 << 10
 _HASH = 0x5851F42D4C957F2D
 
 
@@ -132,6 +137,60 @@ def _similar(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa
         yield batch.select(["doc", "pivot"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _links_between_classes(rows: pa.Table, threshold: float) -> pa.Table:
+    """Compare two blocks of a bucket, or one with itself, and return links
+    that join all classes with similar members."""
+    sets = [np.frombuffer(s.as_buffer(), np.uint32) for s in rows.column("shingles").combine_chunks()]
+    size = np.array([len(s) for s in sets])
+    order = np.argsort(size, kind="stable")
+    size, sets = size[order], [sets[k] for k in order]
+    doc, own = rows.column("doc").to_numpy()[order], rows.column("own").to_numpy()[order]
+    label = np.unique(rows.column("root").to_numpy()[order], return_inverse=True)[1]
+    same = rows.column("i")[0].as_py() == rows.column("j")[0].as_py()
+    left = np.arange(len(doc)) if same else np.flatnonzero(own == rows.column("i")[0].as_py())
+    right = left if same else np.flatnonzero(own == rows.column("j")[0].as_py())
+    links = []
+    if len(left) and len(right):
+        values, index = np.unique(np.concatenate(sets), return_inverse=True)
+        index = np.split(index, np.cumsum(size)[:-1])
+        others, begin = np.concatenate([index[k] for k in right]), np.concatenate([[0], np.cumsum(size[right])])
+        held = np.zeros(len(values), np.int32)
+        for at, a in enumerate(left):
+            # Similar sets have similar sizes, and members are in order of size.
+            lo = at + 1 if same else np.searchsorted(size[right], threshold * size[a] - 1)
+            hi = np.searchsorted(size[right], size[a] / threshold + 1, "right")
+            if lo >= hi or (label[right[lo:hi]] == label[a]).all():
+                continue
+            held[index[a]] = 1
+            both = np.add.reduceat(held[others[begin[lo]:begin[hi]]], begin[lo:hi] - begin[lo])
+            held[index[a]] = 0
+            for b in right[lo:hi][both >= threshold * (size[a] + size[right[lo:hi]] - both)]:
+                if label[b] != label[a]:
+                    links.append((doc[a], doc[b]))
+                    label[label == label[b]] = label[a]
+    return pa.table({"doc": pa.array([a for a, _ in links], pa.int64()), "pivot": pa.array([b for _, b in links], pa.int64())})
+
+
+def links_between_classes(members: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``doc, pivot``: links between classes that meet in a bucket of ``members``
+    (``doc, band``).  The only pair of a bucket of two is taken as compared."""
+    sized = sets.select("doc", (F.octet_length("shingles") + MEMBER_BYTES).alias("size"))
+    placed = materialized(members.select("doc", "band").join(roots, "doc", "left").join(sized, "doc")
+                          .select("doc", "band", "size", F.coalesce("root", "doc").alias("root")), "placed")
+    mixed = (placed.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
+        F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("who"), F.ceil(F.sum("size") / BLOCK_BYTES).cast("int").alias("blocks"))
+        .where("n > 2 and low < high")
+        .groupBy("who", "n").agg(F.min(F.struct("band", "blocks")).alias("one"))  # equal buckets are compared once
+        .select("one.*"))
+    own = F.pmod(F.xxhash64("doc", "band"), F.col("blocks")).cast("int")
+    met = (placed.join(mixed, "band").withColumn("own", own)
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .select("band", "doc", "root", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    return (met.join(sets, "doc").groupBy("band", "i", "j")
+            .applyInArrow(lambda rows: _links_between_classes(rows, threshold), "doc long, pivot long"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``doc, root``: the smallest id each linked document is connected to.
 
@@ -177,7 +236,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     sets = materialized(shingle_sets(single.join(bounded_broadcast(company.select("doc"), 1_000_000), "doc", "left_semi")),
                         "shingles")
 
-    links = None
+    links, every = None, members
     while True:
         pivots = members.groupBy("band").agg(
             F.max(F.struct("company", (-F.col("doc")).alias("doc"))).alias("top"), F.count(F.lit(1)).alias("n"))
@@ -195,6 +254,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
         members = pairs.join(found, ["doc", "pivot"], "left_anti").drop("pivot")
 
     roots = components(links)
+    missed = materialized(links_between_classes(every, roots, sets, threshold), "links")
+    if not missed.isEmpty():
+        roots = components(roots.select("doc", F.col("root").alias("pivot")).union(missed))
     classes = (twins.join(roots, twins["first"] == roots["doc"], "left")
                .select(twins["doc"], F.coalesce("root", "first").alias("class_id")).union(roots))
     return (docs.select("doc_id").join(classes.withColumnRenamed("doc", "_doc"), F.col("doc_id") == F.col("_doc"), "left")

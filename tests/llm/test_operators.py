@@ -97,6 +97,25 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_meet_beside_the_pivot(spark, monkeypatch):
+    """In one bucket, the third text is close to the second and not to the first."""
+    monkeypatch.setattr(near_dedup, "band_keys", lambda docs, bands, rows: docs.select("doc", F.lit(1).cast("long").alias("band")))
+    words = sentence(6, 130).split()
+    texts = [(k, " ".join(words[10 * k:10 * k + 100])) for k in range(3)] + [(3, sentence(7, 100))]
+    got = near_dedup.near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {0: 0, 1: 0, 2: 0, 3: 3}
+
+
+def test_links_between_blocks_of_a_bucket(spark, monkeypatch):
+    sets = [np.arange(k, k + 100, dtype=np.uint32).tobytes() for k in (0, 500, 5, 505, 10, 900)]
+    sets = spark.createDataFrame(list(enumerate(map(bytearray, sets))), "doc long, shingles binary")
+    members, roots = sets.select("doc", F.lit(1).alias("band")), spark.createDataFrame([], "doc long, root long")
+    for size in (near_dedup.BLOCK_BYTES, 9000):
+        monkeypatch.setattr(near_dedup, "BLOCK_BYTES", size)
+        links = near_dedup.links_between_classes(members, roots, sets, 0.8)
+        assert {(r.doc, r.root) for r in near_dedup.components(links).collect()} == {(2, 0), (4, 0), (3, 1)}
+
+
 def test_components(spark):
     draw, parent = random.Random(5), list(range(120))
     find = lambda x: x if parent[x] == x else find(parent[x])
