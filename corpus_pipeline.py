@@ -32,9 +32,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class."""
-    extra = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(bounded_broadcast(materialized(extra, "near-duplicates"), 1_000_000), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the row with the smallest id of each class; rows without an id come
+    last.  Ids may repeat, so each row gets a stored key of its own."""
+    rows = materialized(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("key")), "rows")
+    classes = materialized(near_duplicate_classes(rows.select(F.col("key").alias("doc_id"), "row.text")), "classes")
+    shared = classes.where("doc_id <> class_id")
+    shared = shared.union(shared.select("class_id", "class_id").distinct()).toDF("key", "class_id")
+    ranked = materialized(rows.select("key", "row.doc_id").join(bounded_broadcast(shared, 1_000_000), "key")
+                          .select("class_id", "key", F.struct(F.col("doc_id").isNull(), "doc_id", "key").alias("rank")), "ranked")
+    first = ranked.groupBy("class_id").agg(F.min("rank").alias("first"))
+    extra = materialized(ranked.join(first, "class_id").where("key <> first.key").select("key"), "near-duplicates")
+    return rows.join(bounded_broadcast(extra, 1_000_000), "key", "left_anti").select("row.*")
 
 
 def remove_passages_of_earlier_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ smaller id.  All windows are judged on the input.
 
 Null and empty texts have no words and stay as they are; texts shorter than a
 window lose nothing.  Equal ids never remove from each other.  Documents
-without an id count as the last ones.
+without an id count as the last ones.  Different texts under one id, or without
+one, are told apart by ``part``, a hash of the text; it is 0 for all other rows.
 """
 
 from __future__ import annotations
@@ -102,13 +103,13 @@ def repeated_cells(docs: DataFrame, window: int, bits: int) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, window: int, bits: int) -> DataFrame:
-    """``(h1, h2, doc, pos)`` of every window that the sketch counted twice or more."""
+    """``(h1, h2, doc, part, pos)`` of every window that the sketch counted twice or more."""
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, bits))
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice = sketch.value
         for batch in batches:
-            ids = batch.column("doc").to_numpy(zero_copy_only=False)
+            ids, parts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "part"))
             for lo, hi, data, offsets in ws.text_blocks(batch.column("text")):
                 words = ws.scan(data, offsets, ws.NON_SPACE)
                 starts = ws.window_starts(words.bounds, window)
@@ -119,9 +120,9 @@ def repeated_windows(docs: DataFrame, window: int, bits: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "h1": ws.span_hashes(words.hashes, starts, starts + window, _FIRST).view(np.int64),
                     "h2": ws.span_hashes(words.hashes, starts, starts + window, _SECOND).view(np.int64),
-                    "doc": ids[lo:hi][row], "pos": (starts - words.bounds[row]).astype(np.int32)})
+                    "doc": ids[lo:hi][row], "part": parts[lo:hi][row], "pos": (starts - words.bounds[row]).astype(np.int32)})
 
-    return docs.select("doc", "text").mapInArrow(emit, "h1 long, h2 long, doc long, pos int")
+    return docs.select("doc", "part", "text").mapInArrow(emit, "h1 long, h2 long, doc long, part long, pos int")
 
 
 def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -152,21 +153,27 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, max_sketch_bits:
     ``2**max_sketch_bits`` cells; one bit of each goes to every task.
     """
     docs = docs.select(F.struct(*keep).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"), "text")
-    keys = materialized(docs.select("doc", F.md5("text").alias("key"), F.octet_length("text").alias("size"))
-                        .where("size > 0"), "text-keys")
+    part = F.xxhash64(F.coalesce("text", F.lit("")))
+    keys = materialized(docs.select("doc", part.alias("part"), F.md5("text").alias("key"), F.octet_length("text").alias("size")),
+                        "text-keys")
+    several = keys.groupBy("doc").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    several = bounded_broadcast(materialized(several.select("doc", F.lit(True).alias("several")), "shared-ids"), 1_000_000)
+    docs = docs.join(several, "doc", "left").withColumn("part", F.when(F.col("several"), part).otherwise(0)).drop("several")
+    keys = (keys.where("size > 0").join(several, "doc", "left")
+            .withColumn("part", F.when(F.col("several"), F.col("part")).otherwise(0)).drop("several"))
     n_bytes = keys.agg(F.sum("size")).first()[0] or 0
     bits = min(max_sketch_bits, max(SLICE_BITS, (8 * n_bytes // 100).bit_length()))
     first = keys.groupBy("key").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = keys.join(first, "key").where("doc > first").select("doc").distinct()
+    copies = keys.join(first, "key").where("doc > first").select("doc", "part").distinct()
     copies = bounded_broadcast(materialized(copies, "text-copies"), 1_000_000)
 
-    found = materialized(repeated_windows(docs.join(copies, "doc", "left_anti"), window, bits), "windows")
+    found = materialized(repeated_windows(docs.join(copies, ["doc", "part"], "left_anti"), window, bits), "windows")
     earliest = (found.groupBy("h1", "h2").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                 .where("first < last").drop("last"))
     spots = (found.join(earliest, ["h1", "h2"]).where("doc > first")
-             .groupBy("doc").agg(F.collect_list("pos").alias("found")))
-    marks = copies.withColumn("copy", F.lit(True)).join(spots, "doc", "full_outer")
-    return (docs.join(marks, "doc", "left")
+             .groupBy("doc", "part").agg(F.collect_set("pos").alias("found")))
+    marks = copies.withColumn("copy", F.lit(True)).join(spots, ["doc", "part"], "full_outer")
+    return (docs.join(marks, ["doc", "part"], "left")
             .select("row", "text", F.coalesce("copy", F.lit(False)).alias("copy"),
                     F.coalesce("found", F.array().cast("array<int>")).alias("found"))
             .mapInArrow(lambda b: _cut(b, window), docs.select("row").schema.add("n_words", "long")

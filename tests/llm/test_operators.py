@@ -59,6 +59,21 @@ def test_repeated_passages(docs, empty, rows):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_rows_that_share_an_id_or_have_none(spark):
+    a, b, c, d = (sentence(k, 80) for k in range(20, 24))
+    texts = [(1, a), (None, a), (None, b), (None, "new start " + a), (2, c), (2, a), (None, None), (2, "")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = substring_dedup.remove_repeated_passages(docs, keep=("doc_id", "text")).select("row.*", "n_removed", "kept_text").collect()
+    want = {(None, a): (80, ""), (None, "new start " + a): (80, "new start "), (2, a): (80, "")}
+    assert len(got) == len(texts)
+    assert all((r.n_removed, r.kept_text) == want.get((r.doc_id, r.text), (0, r.text or "")) for r in got)
+
+    texts = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, b), (None, d), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert len(kept) == 5 and {tuple(r) for r in kept} == {(1, a), (2, b), (None, c), (None, d), (None, None)}
+
+
 def test_contamination(spark, docs, empty, rows):
     items = [(1, rows[0][1][:150]), (2, "ONE"), (3, None), (4, "?!"), (None, sentence(4, 20)), (5, sentence(2, 50))]
     bench = spark.createDataFrame(items, "item_id long, text string")
