@@ -6,8 +6,10 @@ empty lines behind.  Text lengths are summed over a window sliding down the
 lines.  Where the sum rises from nothing the text surges, where it falls back
 to nothing it dives, and the stretch with the most text is the article.
 
-Elements without a closing tag end where an enclosing one does.  Null and empty
-pages give an empty text.
+Elements without a closing tag end where an enclosing one does, or where the
+next paragraph, item or cell begins.  Class names mark adverts, menus and the
+like, but not where they would take nearly all running text from a page without
+an article element.  Null and empty pages give an empty text.
 """
 
 from __future__ import annotations
@@ -25,35 +27,54 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW = 3
+#: Characters per line of running text, and of a text too large for a part of the page.
+DENSE, LARGE = 80, 500
 
 _UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
                      re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""")
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
 
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub "
                    "sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+#: Elements that may stand in a paragraph besides the inline ones.
+IN_PARAGRAPH = frozenset("audio button canvas iframe map noscript object picture ruby select video".split())
+#: What an element ends when it begins, within the same list, table or article.
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
+        "option": ("option",)}
+BOUNDS = ARTICLE | frozenset("ul ol menu dl table select".split())
 PAGE_PARTS = frozenset("nav header footer aside form menu select button iframe dialog".split())
-#: Words in a class, id or role that mark an element as a part of the page.
+#: Class names, ids and roles that mark an element as a part of the page.
 PAGE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                        "disqus footer header menu modal nav navbar navigation newsletter notice popup promo related "
                        "share sharing sidebar social sponsored subscribe widget".split())
 
 
-def is_page_part(name: str, attributes: str) -> bool:
+def is_page_part(name: str, attributes: str, by_class: bool = True) -> bool:
     if name in PAGE_PARTS:
         return True
-    return name not in ("html", "body", "article", "main") and any(
-        word in PAGE_WORDS for value in _NAME.findall(attributes) for word in re.split(r"[^a-z]+", value.lower()))
+    return by_class and name not in ("html", "body", "article", "main") and any(
+        word in PAGE_WORDS for value in _NAME.findall(attributes) for word in value.strip("\"'").lower().split())
 
 
-def text_lines(html: str) -> list[str]:
+def _place(opened: list[str], names: tuple[str, ...], bounds: frozenset[str]) -> int:
+    """Where the innermost open element of these names is, or the end."""
+    for k in range(len(opened) - 1, -1, -1):
+        if opened[k] in names:
+            return k
+        if opened[k] in bounds:
+            break
+    return len(opened)
+
+
+def text_lines(html: str, by_class: bool = True) -> list[str]:
     """The page's text blocks, one per line, with empty lines where the article
     may begin or end."""
     lines, block, at = [], [], 0
-    skipped, depth, inside = "", 0, 0  # the page part being skipped; articles open
+    opened, skipped, inside = [], None, 0  # open elements; place of the page part being skipped; articles open
     html = _UNSEEN.sub("", html)
 
     def close(gap: bool = False) -> None:
@@ -66,33 +87,54 @@ def text_lines(html: str) -> list[str]:
 
     for tag in _TAG.finditer(html):
         end, name = tag[1] == "/", tag[2].lower()
-        if not skipped:
+        if skipped is None:
             block.append(html[at:tag.start()])
+            if name not in INLINE and name not in ARTICLE:
+                close()
         at = tag.end()
-        if skipped:
-            if name == skipped:
-                depth += -1 if end else 1
-            if depth == 0 or name in ARTICLE and (end or not inside):
-                skipped = ""
-            if skipped or name not in ARTICLE:
-                continue
-        if not end and name not in VOID and not tag[3].endswith("/") and is_page_part(name, tag[3]):
+        if name in VOID or tag[3].endswith("/"):
+            continue
+        if end:
+            keep = _place(opened, (name,), frozenset() if name in ARTICLE or name in ("body", "html") else ARTICLE)
+        else:
+            keep = _place(opened, ENDS[name], BOUNDS) if name in ENDS else len(opened)
+            if name not in INLINE and name not in IN_PARAGRAPH:
+                keep = min(keep, _place(opened, ("p",), BOUNDS))
+        left = sum(x in ARTICLE for x in opened[keep:])
+        del opened[keep:]
+        if skipped is not None and (keep <= skipped or name in ARTICLE and not end and not inside):
+            skipped = None
+        if left:
+            inside -= left
             close(gap=True)
-            skipped, depth = name, 1
-        elif name in ARTICLE:
-            inside = max(0, inside - 1) if end else inside
+        if end:
+            continue
+        opened.append(name)
+        if skipped is None and name in ARTICLE:
+            close(gap=True)
+            inside += 1
+        elif skipped is None and is_page_part(name, tag[3], by_class):
             close(gap=True)
-            inside += not end
-        elif name not in INLINE:
-            close()
-    if not skipped:
+            skipped = len(opened) - 1
+        elif name in ARTICLE:
+            inside += 1
+    if skipped is None:
         block.append(html[at:])
     close()
     return lines
 
 
 def main_text(html: str | None) -> str:
-    lines = text_lines(html or "")
+    html = html or ""
+    text = article_text(text_lines(html))
+    if 4 * len(text) < len(html) and not _ARTICLE.search(html):
+        whole = article_text(text_lines(html, by_class=False))
+        if len(whole) >= max(LARGE, 4 * len(text), DENSE * (whole.count("\n") + 1)):
+            return whole
+    return text
+
+
+def article_text(lines: list[str]) -> str:
     if not lines:
         return ""
     length = np.array([len(line) for line in lines] + [0] * WINDOW)

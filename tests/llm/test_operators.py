@@ -195,6 +195,16 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<p></p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_keeps_what_page_parts_do_not_hold():
+    one, two = sentence(30, 120), sentence(31, 120)
+    for name in ("content has-sidebar", "no-sidebar", "widget"):
+        assert main_text.main_text(f"<nav>menu</nav><div class='{name}'><p>{one}</p><p>{two}</p></div>") == f"{one}\n{two}"
+    for part in ("<p class=notice>note", "<ul><li class=share>share<li>item</ul>", "<div><p class=ad>buy</div>"):
+        item = "item\n" if "item" in part else ""
+        assert main_text.main_text(f"<article>{part}<p>{one}<p>{two}</article>") == f"{item}{one}\n{two}"
+    assert main_text.main_text(f"<article><p>short</article><div class=comments><p>{one}<p>{two}</div>") == "short"
+
+
 def test_models_on_held_out_documents(spark, sf001, docs, empty):
     lang = {r.doc_id: r.lang for r in queries.table(spark, sf001, "documents").collect()}
     found = [r for r in queries.document_languages(spark, sf001).collect() if r.held_out]
