@@ -2,9 +2,11 @@
 
 Markup is stripped so that each text block becomes a line; what belongs to the
 page and not to its article (menus, footers, adverts, forms, scripts) leaves
-empty lines behind.  Text lengths are summed over a window sliding down the
+empty lines behind, unless the text goes on in the same container after it.  Text lengths are summed over a window sliding down the
 lines.  Where the sum rises from nothing the text surges, where it falls back
-to nothing it dives, and the stretch with the most text is the article.
+to nothing it dives.  The article is the stretch with the most text and all
+others whose lines are as dense with text outside links; where it lies in an
+article element, only such stretches count.
 
 Elements without a closing tag end where an enclosing one does, or where the
 next paragraph, item or cell begins.  Class names mark adverts, menus and the
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import re
 import sys
+from dataclasses import dataclass
 from html import unescape
 from typing import Iterable, Iterator
 
@@ -45,6 +48,8 @@ IN_PARAGRAPH = frozenset("audio button canvas iframe map noscript object picture
 #: What an element ends when it begins, within the same list, table or article.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
         "option": ("option",)}
+#: Elements that hold text of the container around them.
+TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption".split())
 BOUNDS = ARTICLE | frozenset("ul ol menu dl table select".split())
 PAGE_PARTS = frozenset("nav header footer aside form menu select button iframe dialog".split())
 #: Class names, ids and roles that mark an element as a part of the page.
@@ -70,26 +75,43 @@ def _place(opened: list[str], names: tuple[str, ...], bounds: frozenset[str]) ->
     return len(opened)
 
 
-def text_lines(html: str, by_class: bool = True) -> list[str]:
+@dataclass
+class Line:
+    """A text block, its characters outside links, and whether an article element holds it."""
+    text: str = ""
+    unlinked: int = 0
+    inside: bool = False
+
+
+def text_lines(html: str, by_class: bool = True) -> list[Line]:
     """The page's text blocks, one per line, with empty lines where the article
     may begin or end."""
     lines, block, at = [], [], 0
+    linked, border, last, serial = 0, False, None, 0  # characters in links; a page part or article edge since the last line
+    numbers = []  # of the open elements
     opened, skipped, inside = [], None, 0  # open elements; place of the page part being skipped; articles open
     html = _UNSEEN.sub("", html)
 
     def close(gap: bool = False) -> None:
+        nonlocal linked, border, last
         text = " ".join(unescape("".join(block)).split())
         block.clear()
         if text:
-            lines.append(text)
-        if gap and not inside:
-            lines.extend([""] * WINDOW)
+            home = next((n for n, x in zip(reversed(numbers), reversed(opened)) if x not in TEXT_BLOCKS and x not in INLINE), 0)
+            if border and home != last:
+                lines.extend([Line()] * WINDOW)
+            lines.append(Line(text, max(0, len(text) - linked), inside > 0))
+            border, last = False, home
+        linked = 0
+        border = border or gap and not inside
 
     for tag in _TAG.finditer(html):
         end, name = tag[1] == "/", tag[2].lower()
         if skipped is None:
             block.append(html[at:tag.start()])
-            if name not in INLINE and name not in ARTICLE:
+            if "a" in opened:
+                linked += len(block[-1])
+            if name not in INLINE:
                 close()
         at = tag.end()
         if name in VOID or tag[3].endswith("/"):
@@ -101,7 +123,7 @@ def text_lines(html: str, by_class: bool = True) -> list[str]:
             if name not in INLINE and name not in IN_PARAGRAPH:
                 keep = min(keep, _place(opened, ("p",), BOUNDS))
         left = sum(x in ARTICLE for x in opened[keep:])
-        del opened[keep:]
+        del opened[keep:], numbers[keep:]
         if skipped is not None and (keep <= skipped or name in ARTICLE and not end and not inside):
             skipped = None
         if left:
@@ -110,6 +132,8 @@ def text_lines(html: str, by_class: bool = True) -> list[str]:
         if end:
             continue
         opened.append(name)
+        serial += 1
+        numbers.append(serial)
         if skipped is None and name in ARTICLE:
             close(gap=True)
             inside += 1
@@ -134,18 +158,24 @@ def main_text(html: str | None) -> str:
     return text
 
 
-def article_text(lines: list[str]) -> str:
+def density(stretch: list[Line]) -> float:
+    """Characters outside links of the line that an average character stands in."""
+    return sum(len(line.text) * line.unlinked for line in stretch) / sum(len(line.text) for line in stretch)
+
+
+def article_text(lines: list[Line]) -> str:
     if not lines:
         return ""
-    length = np.array([len(line) for line in lines] + [0] * WINDOW)
+    length = np.array([len(line.text) for line in lines] + [0] * WINDOW)
     sums = np.convolve(length, np.ones(WINDOW, int))[WINDOW - 1:len(length)]
     full = np.concatenate([[False], sums > 0, [False]])
     surges = np.flatnonzero(~full[:-1] & full[1:])
     dives = np.flatnonzero(full[:-1] & ~full[1:])
-    if not len(surges):
-        return ""
-    stretches = [[line for line in lines[a:b] if line] for a, b in zip(surges, dives)]
-    return "\n".join(max(stretches, key=lambda stretch: sum(map(len, stretch))))
+    stretches = [[line for line in lines[a:b] if line.text] for a, b in zip(surges, dives)]
+    main = max(stretches, key=lambda stretch: sum(len(line.text) for line in stretch))
+    least = min(DENSE, density(main) / 2)
+    return "\n".join(line.text for stretch in stretches for line in stretch
+                     if stretch is main or density(stretch) >= least and stretch[0].inside >= main[0].inside)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -205,6 +205,15 @@ def test_main_text_keeps_what_page_parts_do_not_hold():
     assert main_text.main_text(f"<article><p>short</article><div class=comments><p>{one}<p>{two}</div>") == "short"
 
 
+def test_main_text_goes_on_after_page_parts():
+    one, two, three = (sentence(k, 120) for k in (32, 33, 34))
+    advert = "<div class=ad>buy</div>"
+    assert main_text.main_text(f"<div><p>{one}</p>{advert}<p>Short.</p>{advert}<p>{two}</p></div>") == f"{one}\nShort.\n{two}"
+    assert main_text.main_text(f"<div><div>{one}</div><aside>x</aside><div>{two}</div></div>") == f"{one}\n{two}"
+    pages = f"<article><p>{one}</article><div>{three}</div><article><p>{two}</article><article><a href=x>more</a></article>"
+    assert main_text.main_text(pages) == f"{one}\n{two}"
+
+
 def test_models_on_held_out_documents(spark, sf001, docs, empty):
     lang = {r.doc_id: r.lang for r in queries.table(spark, sf001, "documents").collect()}
     found = [r for r in queries.document_languages(spark, sf001).collect() if r.held_out]
