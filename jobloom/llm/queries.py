@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobloom.llm.decontamination import find_contamination, is_contaminated
 from jobloom.llm.language_id import fold, identify_language, learn_dictionaries
+from jobloom.llm.license_scan import scan_licenses
 from jobloom.llm.main_text import extract_main_text
 from jobloom.llm.near_dedup import near_duplicate_classes
 from jobloom.llm.packing import pack_texts
@@ -15,15 +16,15 @@ from jobloom.llm.quality_model import fit_quality_model, score_quality
 from jobloom.llm.quality_rules import COUNTS, judge_quality
 from jobloom.llm.sharding import balanced_shards
 from jobloom.llm.substring_dedup import remove_repeated_passages
-
+from jobloom.llm.token_alignment import align_tokens
 from jobloom.llm.training_order import write_training_order
 
 #: The tokenizer file and the id that ends each text.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +100,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labelled = docs.where(~held_out).join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
     return score_quality(docs, fit_quality_model(labelled)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document."""
+    found = align_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names."""
+    return scan_licenses(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.col("places").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score", "detections")
