@@ -181,6 +181,7 @@ def _align(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch
                 ids, encoded, held = [], [], 0
         if ids:
             yield aligned(ids, encoded)
+        pa.default_memory_pool().release_unused()  # else the largest batch so far stays in the worker
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
