@@ -16,7 +16,7 @@ from jobloom.functions.dates import filter_recent, posted_on
 from jobloom.functions.relevance import with_relevance
 from jobloom.functions.urls import search_url
 from jobloom.functions.text import education_sentences, mentions, skills_found, summary, title_kept
-from jobloom.operators import analysis, listings, reports, search, store_ops
+from jobloom.operators import analysis, boards, listings, reports, search, store_ops
 from jobloom.operators.extract import explode_records, parse_detail_pages, parse_result_pages
 from jobloom.operators.pages import page_columns, trim_page_chains
 from jobloom.plans import board as board_plan
@@ -172,6 +172,28 @@ def attach_descriptions(spark: SparkSession, folder: str) -> DataFrame:
                       "ai_degree_level")
 
 
+def pay_by_keyword_group(spark: SparkSession, folder: str) -> DataFrame:
+    """What the listings found by each keyword number pay."""
+    return reports.pay_by_keyword_group(_t(spark, folder, "staged_listings"))
+
+
+# -- published boards -----------------------------------------------------------
+
+def board_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings added to and dropped from each published board version."""
+    return boards.board_diff(_t(spark, folder, "published_boards"))
+
+
+def board_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each posting stayed on the board, one row per stay."""
+    return boards.board_stays(_t(spark, folder, "published_boards"))
+
+
+def reposted_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings that came back under a new id, with the one they repeat."""
+    return boards.reposted_postings(_t(spark, folder, "published_boards"))
+
+
 # -- description store ----------------------------------------------------------
 
 def stale_store_rows(spark: SparkSession, folder: str) -> DataFrame:

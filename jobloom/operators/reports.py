@@ -163,3 +163,25 @@ def approx_distinct_listings(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
     (HyperLogLog++ with relative standard deviation ``rsd``)."""
     return identified(hits).groupBy(*FEED).agg(
         F.approx_count_distinct("job_id", rsd).cast("double").alias("estimate"))
+
+
+def pay_by_keyword_group(staged: DataFrame) -> DataFrame:
+    """What the listings found by each keyword number pay: medians of their
+    lowest and highest amounts, per feed and pay unit.
+
+    Amounts are read from free text ('$52,000 - $60,500 a year').  A listing
+    counts once for each of its keyword numbers; entries that are no 64-bit
+    number are left out.  The exact medians merge counts per amount before the
+    shuffle, so a feed that holds most listings costs no more than its amounts.
+    """
+    found = F.regexp_extract_all("salary", F.lit(r"\$([0-9][0-9,]*(?:\.[0-9]+)?)"))
+    amounts = F.transform(found, lambda a: F.replace(a, F.lit(","), F.lit("")).cast("double"))
+    numbers = F.transform(F.split("kw_idx", ", "), lambda n: F.when(n.rlike("^-?[0-9]+$"), n.try_cast("bigint")))
+    paid = (staged.select("scraper", "remote_or_lab", "salary", amounts.alias("amounts"),
+                          F.array_distinct(F.array_compact(numbers)).alias("numbers"))
+            .filter(F.size("amounts") > 0))
+    unit = F.when(F.lower("salary").contains("hour"), "hour").otherwise("year")
+    return (paid.select("scraper", "remote_or_lab", F.explode("numbers").alias("kw_number"), unit.alias("pay_unit"),
+                        F.array_min("amounts").alias("low"), F.array_max("amounts").alias("high"))
+            .groupBy("scraper", "remote_or_lab", "kw_number", "pay_unit")
+            .agg(F.count(F.lit(1)).alias("listings"), F.median("low").alias("median_low"), F.median("high").alias("median_high")))
