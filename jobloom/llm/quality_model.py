@@ -1,7 +1,8 @@
 """A quality classifier that learns from document labels which passages count.
 
-A text is a bag of passages of fifty words.  Each passage is described by how
-its characters and words are made up, and encoded by a small layer.  Gated
+A text is a bag of passages of fifty words.  Each passage is described by its
+hashed groups of three characters and by how its characters and words are made
+up, and encoded by a small layer.  Gated
 attention gives every passage a weight, and the weighted mean of the encoded
 passages is scored (attention-based multiple-instance learning).  Only whole
 texts are labelled; the weights are learned from them.
@@ -32,7 +33,9 @@ BYTE_CLASSES = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"
 _CLASS = np.full(256, len(BYTE_CLASSES), np.int64)
 for _n, _bytes in enumerate(BYTE_CLASSES):
     _CLASS[list(_bytes)] = _n
-FEATURES = len(BYTE_CLASSES) + 1 + 5
+#: Cells that groups of three characters are hashed into.
+GROUPS = 128
+FEATURES = len(BYTE_CLASSES) + 1 + 5 + GROUPS
 
 
 def describe(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,8 +50,13 @@ def describe(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     begin = np.where(nth == 0, offsets[text], np.append(words.starts, len(data))[first])
     size = np.diff(np.append(begin, len(data)))
     kinds = len(BYTE_CLASSES) + 1
-    shares = np.bincount(np.repeat(np.arange(len(text)) * kinds, size) + _CLASS[data], minlength=len(text) * kinds)
+    passage = np.repeat(np.arange(len(text)), size)
+    shares = np.bincount(passage * kinds + _CLASS[data], minlength=len(text) * kinds)
     shares = shares.reshape(-1, kinds) / np.maximum(size, 1)[:, None]
+    low = ws.LOWER[data].astype(np.uint32)
+    group = (low[:-2] << 16 | low[1:-1] << 8 | low[2:]) * np.uint32(0x9E3779B1) >> np.uint32(32 - GROUPS.bit_length() + 1)
+    groups = np.bincount(passage[:len(group)] * GROUPS + group, minlength=len(text) * GROUPS).reshape(-1, GROUPS)
+    groups = np.sqrt(groups / np.maximum(size, 1)[:, None])
 
     of = np.repeat(np.arange(len(text)), count)
     length = (words.ends - words.starts).astype(float)
@@ -62,7 +70,7 @@ def describe(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     same = np.zeros(len(of), bool)
     same[1:] = (words.hashes[1:] == words.hashes[:-1]) & (of[1:] == of[:-1])
     return text, np.column_stack([shares, count / PASSAGE, np.log1p(mean), np.log1p(spread), distinct,
-                                  np.bincount(of[same], minlength=len(text)) / total]).astype(np.float32)
+                                  np.bincount(of[same], minlength=len(text)) / total, groups]).astype(np.float32)
 
 
 class AttentionModel:
@@ -113,10 +121,11 @@ class AttentionModel:
         return self
 
 
-def fit_quality_model(labelled: DataFrame, max_texts: int = 4000) -> AttentionModel:
-    """Fit on up to ``max_texts`` rows of ``labelled`` (``doc_id, text,
-    quality``), in the order of a hash of their ids."""
-    chosen = labelled.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
+def fit_quality_model(docs: DataFrame, labels: DataFrame, max_texts: int = 4000) -> AttentionModel:
+    """Fit on the texts of ``docs`` (``doc_id, text``) under up to ``max_texts``
+    rows of ``labels`` (``doc_id, quality``), in the order of a hash of their
+    ids.  They are chosen before any text is read and sent to the texts."""
+    chosen = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +136,7 @@ def fit_quality_model(labelled: DataFrame, max_texts: int = 4000) -> AttentionMo
                     [batch.column("quality")[lo:hi], pa.array([features[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:])], pa.binary())],
                     names=["quality", "features"])
 
-    rows = (labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select(F.col("quality").cast("double"), "text").mapInArrow(run, "quality double, features binary").collect())
     model = AttentionModel(FEATURES)
     if not rows:

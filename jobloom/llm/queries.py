@@ -97,8 +97,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for each document; a fifth of the ids is held out."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 5) == 0
-    labelled = docs.where(~held_out).join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
-    return score_quality(docs, fit_quality_model(labelled)).select(
+    labels = table(spark, folder, "labels").where(~held_out)
+    return score_quality(docs, fit_quality_model(docs, labels)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
