@@ -2,8 +2,10 @@
 
 Counts are taken over whole texts.  Their ratios go into mergeable quantile
 sketches per language and source; a text fails when a ratio lies far outside
-the middle half of its own group.  Sketches are merged from partial ones, so a
-source that holds most rows costs no more than any other.
+the middle half of its own group.  Where nearly all texts of a group are alike,
+a small least width and a few spare occurrences keep single signs from failing
+a text.  Sketches are merged from partial ones, so a source that holds most rows
+costs no more than any other.
 
 Null and empty texts have no words and fail the base rule.  Rows without a
 language or source form groups of their own.
@@ -20,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
 
 from jobloom.llm import wordscan as ws
-from jobloom.session import materialized
+from jobloom.session import bounded_broadcast, materialized
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,12 +33,12 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 _LINE = np.ones(256, bool)
 _LINE[0x0A] = False
 
-#: Ratio, the least spread assumed for it, and whether low values fail too.
+#: What is counted for each ratio, and over what; the least width assumed for
+#: the middle half; spare occurrences; whether low values fail too.
 RATIOS = {
-    "word_length": ("word_chars / n_words", 1.0, True),
-    "symbol_share": ("n_symbols / word_chars", 0.02, False),
-    "dup_line_share": ("n_dup_lines / n_words", 0.02, False),
-    "repeat_share": ("n_repeat_words / n_words", 0.05, False),
+    "word_length": ("word_chars", "n_words", 0.05, 0, True),
+    "symbol_share": ("n_symbols", "word_chars", 0.002, 3, False),
+    "dup_line_share": ("n_dup_lines", "n_words", 0.005, 3, False),
 }
 
 
@@ -94,30 +96,30 @@ def count_texts(docs: DataFrame, window: int = 8) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, min_words: int = 20, max_repeat_share: float = 0.3,
-                  reach: float = 4.0) -> DataFrame:
+                  reach: float = 5.0) -> DataFrame:
     """Counts of each row, ``base_failed`` (too short or too repetitive) and
     ``kept``.  A ratio fails beyond ``reach`` times the middle half's width
     from its group's quartiles, taken from texts that pass the base rule."""
     counted = materialized(count_texts(docs), "text-counts")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(max_repeat_share))
     judged = counted.withColumn("base_failed", failed)
-    for name, (ratio, _, _) in RATIOS.items():
-        judged = judged.withColumn(name, F.expr(ratio.replace("/ ", "/ greatest(1, ") + ")"))
+    for name, (count, over, *_) in RATIOS.items():
+        judged = judged.withColumn(name, F.col(count) / F.greatest(F.lit(1), over))
 
     group = [F.coalesce("lang", F.lit("")).alias("_lang"), F.coalesce("source", F.lit("")).alias("_source")]
     sketches = judged.where(~F.col("base_failed")).groupBy(*group).agg(
         *[F.kll_sketch_agg_double(name).alias(name) for name in RATIOS])
     limits = []
-    for name, (_, least, both) in RATIOS.items():
+    for name, (_, _, least, _, both) in RATIOS.items():
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
         width = F.greatest(high - low, F.lit(least)) * reach
         limits.append((high + width).alias(f"_{name}_high"))
         limits.append((low - width if both else F.lit(-1.0)).alias(f"_{name}_low"))
-    limits = sketches.select("_lang", "_source", *limits)
+    limits = bounded_broadcast(materialized(sketches.select("_lang", "_source", *limits), "limits"))
 
     fits = ~F.col("base_failed")
-    for name in RATIOS:
-        fits &= F.col(name).between(F.col(f"_{name}_low"), F.col(f"_{name}_high"))
+    for name, (count, over, _, spare, _) in RATIOS.items():
+        fits &= (F.col(name) >= F.col(f"_{name}_low")) & (F.col(count) <= F.col(f"_{name}_high") * F.col(over) + spare)
     return (judged.withColumns({"_lang": F.coalesce("lang", F.lit("")), "_source": F.coalesce("source", F.lit(""))})
             .join(limits, ["_lang", "_source"], "left")
             .select("doc_id", "lang", "source", *COUNTS, "base_failed",
