@@ -15,6 +15,7 @@ without an id mark words but are not listed.  Nothing is shuffled.
 
 from __future__ import annotations
 
+import pickle
 import sys
 from typing import Iterable, Iterator
 
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from jobloom.llm import wordscan as ws
 
@@ -29,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHARD_BYTES = 1 << 20
 PAIR_BITS = 22
-MATCH = "struct<item_id:bigint,item_start:int,doc_start:int,n_words:int>"
+MATCH = StructType().add("item_id", "long").add("item_start", "integer").add("doc_start", "integer").add("n_words", "integer")
 
 
 class Benchmark:
@@ -135,7 +137,7 @@ def shard_matches(words: ws.Words, bench: Benchmark, window: int) -> tuple[np.nd
 def _search(batches: Iterable[pa.RecordBatch], shared, window: int) -> Iterator[pa.RecordBatch]:
     kind = pa.struct([("item_id", pa.int64()), ("item_start", pa.int32()), ("doc_start", pa.int32()),
                       ("n_words", pa.int32())])
-    bench = shared.value
+    bench = pickle.loads(shared.value)
     for batch in batches:
         for lo, hi, data, offsets in ws.text_blocks(batch.column("text"), SHARD_BYTES):
             words = ws.scan(ws.LOWER[data], offsets, ws.ALNUM)
@@ -149,8 +151,8 @@ def _search(batches: Iterable[pa.RecordBatch], shared, window: int) -> Iterator[
                 hit = np.bincount(text_of[np.cumsum(step[:-1]) > 0], minlength=hi - lo)
                 _join(at, which, text_of, words.bounds, bench, matches)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[lo:hi], pa.array(n, pa.int64()), pa.array(hit, pa.int64()),
-                 pa.array(matches, pa.list_(kind))], names=["doc_id", "n_words", "n_hit", "matches"])
+                [batch.column("doc_id")[lo:hi], batch.column("text")[lo:hi], pa.array(n, pa.int64()), pa.array(hit, pa.int64()),
+                 pa.array(matches, pa.list_(kind))], names=["doc_id", "text", "n_words", "n_hit", "matches"])
 
 
 def _join(at, which, text_of, bounds, bench: Benchmark, matches: list) -> None:
@@ -170,7 +172,7 @@ def _join(at, which, text_of, bounds, bench: Benchmark, matches: list) -> None:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
-    """``doc_id, n_words, n_hit, matches`` for each row of ``docs``.
+    """``doc_id, text, n_words, n_hit, matches`` for each row of ``docs``.
 
     ``n_hit`` counts the words inside any match; ``matches`` lists each maximal
     verbatim match with its item, both positions and its length in words.  The
@@ -179,8 +181,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13)
     """
     rows = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").collect()
     shared = docs.sparkSession.sparkContext.broadcast(
-        Benchmark([r[0] for r in rows], [r[1] for r in rows], window))
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_hit long, matches array<{MATCH}>"
+        cloudpickle.dumps(Benchmark([r[0] for r in rows], [r[1] for r in rows], window)))
+    schema = docs.select("doc_id", "text").schema.add("n_words", "long").add("n_hit", "long").add("matches", ArrayType(MATCH))
     return docs.select("doc_id", "text").mapInArrow(lambda b: _search(b, shared, window), schema)
 
 

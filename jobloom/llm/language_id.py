@@ -20,6 +20,8 @@ import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from jobloom.session import bounded_broadcast
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNKNOWN = "und"
@@ -34,19 +36,21 @@ def learn_dictionaries(labelled: DataFrame, max_texts: int = 1000, excerpt: int
     It is learned from a bounded sample: per language, an excerpt from the
     middle of up to ``max_texts`` rows, in the order of a hash of their ids.
     Labels may be wrong, so each half of the sample drops the excerpts that
-    the other half's dictionaries take for another language.
+    the other half's dictionaries take for another language; a language that
+    only one half holds keeps its excerpts.
     """
     rows = labelled.where("lang is not null and text is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = rows.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_texts)
     middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - excerpt // 2)
-    sample = (rows.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = (rows.select("doc_id", "text").join(bounded_broadcast(chosen), "doc_id")
               .select("lang", "n", F.substring("text", middle, F.lit(excerpt)).alias("text")).orderBy("lang", "n").collect())
     halves = [[(r["lang"], prepared(r["text"])) for r in sample if r["n"] % 2 == k] for k in (0, 1)]
     kept = []
     for own, other in (halves, halves[::-1]):
-        coders = language_coders(_contents(other, max_bytes))
-        kept += [(lang, raw) for lang, raw in own if not coders or encoded_sizes(raw, coders)[0][1] == lang]
+        known = _contents(other, max_bytes)
+        coders = language_coders(known)
+        kept += [(lang, raw) for lang, raw in own if lang not in known or encoded_sizes(raw, coders)[0][1] == lang]
     return _contents(kept, max_bytes)
 
 
@@ -87,15 +91,15 @@ def _identify(batches: Iterable[pa.RecordBatch], content: dict[str, bytes], min_
             sizes = encoded_sizes(prepared(text), coders)
             margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
             langs.append(sizes[0][1]), scores.append(margin), accepted.append(margin >= min_margin)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs), pa.array(scores),
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
                                           pa.array(accepted, pa.bool_())],
-                                         names=["doc_id", "lang_pred", "score", "accepted"])
+                                         names=["doc_id", "text", "lang_pred", "score", "accepted"])
 
 
 def identify_language(docs: DataFrame, content: dict[str, bytes], min_margin: float = 0.005) -> DataFrame:
-    """``doc_id, lang_pred, score, accepted`` for each row of ``docs``; the
+    """``doc_id, text, lang_pred, score, accepted`` for each row of ``docs``; the
     score is the share of bytes saved against the runner-up."""
-    schema = (docs.select("doc_id").schema.add("lang_pred", "string").add("score", "double")
+    schema = (docs.select("doc_id", "text").schema.add("lang_pred", "string").add("score", "double")
               .add("accepted", "boolean"))
     return docs.select("doc_id", "text").mapInArrow(lambda b: _identify(b, content, min_margin), schema)
 

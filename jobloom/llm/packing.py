@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F
 
-from jobloom.llm.tokens import word_tokenizer
+from jobloom.llm.tokens import WordTokenizer, word_tokenizer
 from jobloom.session import bounded_broadcast, materialized
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -106,7 +106,7 @@ def plan_windows(counts: dict[int, int], capacity: int, tolerated: int) -> tuple
 def _encode(batches: Iterable[pa.RecordBatch], definition, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
     """Ids of each text, with its rank among this task's texts whose remainder
     has the same length, and the number of full windows before it."""
-    tokenizer = word_tokenizer(definition.value)
+    tokenizer = word_tokenizer(definition)
     end = np.array([end_id], tokenizer.kind).tobytes()
     part, seen, full = TaskContext.get().partitionId(), Counter(), 0
     for batch in batches:
@@ -167,8 +167,8 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    width = word_tokenizer(definition).width
-    shared = spark.sparkContext.broadcast(definition)
+    width = WordTokenizer(definition).width
+    shared = spark.sparkContext.broadcast({"definition": definition})
     schema = docs.select("doc_id").schema
     encoded = docs.select("doc_id", "text").mapInArrow(
         lambda b: _encode(b, shared, end_id, capacity),

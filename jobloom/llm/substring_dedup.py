@@ -10,9 +10,11 @@ smaller id.  All windows are judged on the input.
    equal anchor (the smallest hash among their shorter word groups), so a run
    of neighbouring windows with one anchor is counted once, and the merged
    count never falls below the number of documents that hold a window.
-3. A second pass emits only windows counted twice or more and groups them
-   exactly, by two independent 64-bit hashes.  A sketch that is too small for
-   its input lets more windows through; it never loses one.
+3. Windows counted twice or more are counted again in a second sketch, by all
+   their words, which leaves out those that only share part of a passage.
+4. A last pass emits only windows that both sketches counted twice or more and
+   groups them exactly, by two independent 64-bit hashes.  A sketch that is too
+   small for its input lets more windows through; it never loses one.
 
 Null and empty texts have no words and stay as they are; texts shorter than a
 window lose nothing.  Equal ids never remove from each other.  Documents
@@ -62,14 +64,25 @@ def cells(anchor: np.ndarray, bits: int) -> np.ndarray:
     return np.stack([anchor, other]) >> np.uint64(64 - bits)
 
 
-def _count(batches: Iterable[pa.RecordBatch], window: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """One task's sketch, as the cells it counted once or more, by slice."""
+def counted_twice(sketch: np.ndarray, keys: np.ndarray, bits: int) -> np.ndarray:
+    """Which keys both rows of a merged sketch counted twice or more."""
+    cell = cells(keys, bits)
+    return ((sketch[cell >> np.uint64(3)] << (cell & np.uint64(7)).astype(np.uint8)) & 0x80).all(axis=0)
+
+
+def _count(batches: Iterable[pa.RecordBatch], window: int, bits: int, first=None) -> Iterator[pa.RecordBatch]:
+    """One task's sketch, as the cells it counted once or more, by slice: of
+    anchors, or of whole windows whose anchors the ``first`` sketch lets through."""
     found = []
     for batch in batches:
         for _, _, data, offsets in ws.text_blocks(batch.column("text")):
             words = ws.scan(data, offsets, ws.NON_SPACE)
             starts = ws.window_starts(words.bounds, window)
             anchor = anchors(words, starts, window)
+            if first is not None:
+                starts = starts[counted_twice(first.value, anchor, bits)]
+                found.append(cells(ws.span_hashes(words.hashes, starts, starts + window, _FIRST), bits).ravel())
+                continue
             fresh = np.ones(len(starts), bool)
             fresh[1:] = (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)
             found.append(cells(anchor[fresh], bits).ravel())
@@ -92,9 +105,9 @@ def _merge(rows: pa.Table) -> pa.Table:
     return pa.table({"slice": rows.column("slice").slice(0, 1), "bits": [np.packbits(total > 1).tobytes()]})
 
 
-def repeated_cells(docs: DataFrame, window: int, bits: int) -> np.ndarray:
+def repeated_cells(docs: DataFrame, window: int, bits: int, first=None) -> np.ndarray:
     """The merged sketch, as one bit per cell: counted twice or more."""
-    merged = (docs.select("text").mapInArrow(lambda b: _count(b, window, bits), "slice int, codes binary")
+    merged = (docs.select("text").mapInArrow(lambda b: _count(b, window, bits, first), "slice int, codes binary")
               .groupBy("slice").applyInArrow(_merge, "slice int, bits binary"))
     out = np.zeros((max(1, 1 << (bits - SLICE_BITS)), (1 << SLICE_BITS) // 8), np.uint8)
     for row in merged.toLocalIterator():
@@ -103,19 +116,19 @@ def repeated_cells(docs: DataFrame, window: int, bits: int) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, window: int, bits: int) -> DataFrame:
-    """``(h1, h2, doc, part, pos)`` of every window that the sketch counted twice or more."""
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, bits))
+    """``(h1, h2, doc, part, pos)`` of every window that both sketches counted twice or more."""
+    share = docs.sparkSession.sparkContext.broadcast
+    coarse = share(repeated_cells(docs, window, bits))
+    fine = share(repeated_cells(docs, window, bits, coarse))
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice = sketch.value
         for batch in batches:
             ids, parts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "part"))
             for lo, hi, data, offsets in ws.text_blocks(batch.column("text")):
                 words = ws.scan(data, offsets, ws.NON_SPACE)
                 starts = ws.window_starts(words.bounds, window)
-                cell = cells(anchors(words, starts, window), bits)
-                both = (twice[cell >> np.uint64(3)] << (cell & np.uint64(7)).astype(np.uint8)) & 0x80
-                starts = starts[both.all(axis=0)]
+                starts = starts[counted_twice(coarse.value, anchors(words, starts, window), bits)]
+                starts = starts[counted_twice(fine.value, ws.span_hashes(words.hashes, starts, starts + window, _FIRST), bits)]
                 row = np.searchsorted(words.bounds, starts, "right") - 1
                 yield pa.RecordBatch.from_pydict({
                     "h1": ws.span_hashes(words.hashes, starts, starts + window, _FIRST).view(np.int64),

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 import sys
-from functools import lru_cache
 
 import numpy as np
 from pyspark import cloudpickle
@@ -63,7 +62,10 @@ class WordTokenizer:
         return b"".join(map(self.known.__getitem__, _PIECES.findall(text.lower())))
 
 
-@lru_cache(maxsize=2)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """The worker's tokenizer for this definition, kept from task to task."""
-    return WordTokenizer(definition)
+def word_tokenizer(shared) -> WordTokenizer:
+    """The worker's tokenizer for a broadcast ``{"definition": text}``.  It stays
+    in the broadcast value, which a worker keeps from task to task."""
+    held = shared.value
+    if "tokenizer" not in held:
+        held["tokenizer"] = WordTokenizer(held["definition"])
+    return held["tokenizer"]

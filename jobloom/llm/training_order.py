@@ -55,7 +55,7 @@ def slots(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
 
 def _sequences(batches: Iterable[pa.RecordBatch], definition, end_id: int, length: int) -> Iterator[pa.RecordBatch]:
     """Cut one task's texts, joined end to end, into sequences."""
-    tokenizer = word_tokenizer(definition.value)
+    tokenizer = word_tokenizer(definition)
     width, end = tokenizer.width, np.array([end_id], tokenizer.kind).tobytes()
     part, nth, held, pieces = TaskContext.get().partitionId(), 0, bytearray(), []
     packer = zstandard.ZstdCompressor(level=3)
@@ -105,7 +105,7 @@ def write_training_order(docs: DataFrame, tokenizer_file: str, end_id: int, key:
     length, offset, ids_crc32, slot, shard, record``."""
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
+        definition = spark.sparkContext.broadcast({"definition": file.read()})
     cut = materialized(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda b: _sequences(b, definition, end_id, length),
         "part int, nth long, ids binary, pieces array<struct<doc_id:long,start:long,length:long,offset:long,ids_crc32:long>>"),
