@@ -20,21 +20,26 @@ from jobloom.session import bounded_broadcast, materialized
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:
-    """Each row as a struct in the place of its id, beside its text: operators
-    hand the id column through, so their verdicts need no join."""
-    return docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    """Each row's other columns as a struct in the place of its id, beside its
+    text: operators hand both through, so their verdicts need no join."""
+    return docs.select(F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("doc_id"), "text")
+
+
+def unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that went through as a struct and a text."""
+    return found.select(*[F.col("text") if c == "text" else F.col("doc_id")[c].alias(c) for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told; ``lang`` stays as it is."""
     found = identify_language(whole_rows(docs), learn_dictionaries(docs))
-    return found.where("accepted").select("doc_id.*")
+    return unpacked(found.where("accepted"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the row with the smallest id of each class; rows without an id come
     last.  Ids may repeat, so each row gets a stored key of its own."""
-    rows = materialized(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("key")), "rows")
+    rows = materialized(docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("key")), "rows")
     classes = materialized(near_duplicate_classes(rows.select(F.col("key").alias("doc_id"), "row.text")), "classes")
     shared = classes.where("doc_id <> class_id")
     shared = shared.union(shared.select("class_id", "class_id").distinct()).toDF("key", "class_id")
@@ -47,8 +52,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def remove_passages_of_earlier_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut repeated passages; documents of which nothing is left go."""
-    cut = remove_repeated_passages(docs, keep=tuple(c for c in docs.columns if c != "text"))
-    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    cut = remove_repeated_passages(docs, keep=tuple(f"`{c}`" for c in docs.columns if c != "text"))
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast(dict(docs.dtypes).get("n_chars", "long"))}
     return (cut.where("n_removed = 0 or n_removed < n_words")
             .select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns]))
 
@@ -56,7 +61,7 @@ def remove_passages_of_earlier_documents(spark: SparkSession, docs: DataFrame, f
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a notable share of benchmark text."""
     found = find_contamination(whole_rows(docs), table(spark, folder, "benchmark"))
-    return found.where(~is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id.*")
+    return unpacked(found.where(~is_contaminated(F.col("n_hit"), F.col("n_words"))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
