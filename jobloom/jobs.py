@@ -20,6 +20,7 @@ from jobloom.operators import analysis, boards, listings, reports, search, store
 from jobloom.operators.extract import explode_records, parse_detail_pages, parse_result_pages
 from jobloom.operators.pages import page_columns, trim_page_chains
 from jobloom.plans import board as board_plan
+from jobloom.plans.enrich import apply_answers, enrich_listings
 from jobloom.plans import refresh as refresh_plan
 from jobloom.plans import source_listings as sl_plan
 from jobloom.schemas import EXTRACTED_HIT_COLUMNS, STAGED_COLUMNS
@@ -225,6 +226,12 @@ def list_skills(spark: SparkSession, folder: str) -> DataFrame:
     return s.select("source", "job_id", skills_found(F.col("description"), _skills(spark, folder)).alias("skills"))
 
 
+def flag_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored posting with one flag per skill and the matching skills."""
+    store = _t(spark, folder, "description_store").select("source", "job_id", "description")
+    return reports.flag_skills(store, _skills(spark, folder)).drop("description")
+
+
 def skill_match_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Stored postings overall, with any skill, and per skill flag."""
     return reports.skill_match_stats(_t(spark, folder, "description_store"), _skills(spark, folder))
@@ -259,11 +266,8 @@ def merge_analysis(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_store_with_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Answered requests applied to the store, saved as a new snapshot."""
     store = _t(spark, folder, "description_store")
-    waiting = store.filter(analysis.needs_analysis()).select("source", "job_id")
-    results = analysis.parse_analysis_results(_t(spark, folder, "analysis_responses")) \
-        .join(waiting, ["source", "job_id"], "left_semi")
     root = new_work_dir(spark, "store")
-    path = store_io.write_description_store(store_ops.merge_analysis(store, results), root)
+    path = store_io.write_description_store(apply_answers(store, _t(spark, folder, "analysis_responses")), root)
     return spark.read.parquet(path)
 
 
@@ -426,7 +430,7 @@ def extract_grid_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def trim_page_chains_job(spark: SparkSession, folder: str) -> DataFrame:
     """The result pages a crawler would have reached before each chain broke."""
-    return page_columns(trim_page_chains(_parsed_pages(spark, folder)))
+    return page_columns(trim_page_chains(materialized(_parsed_pages(spark, folder), "parsed-pages")))
 
 
 def page_capture_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,12 +438,23 @@ def page_capture_health(spark: SparkSession, folder: str) -> DataFrame:
     return reports.page_capture_health(_t(spark, folder, "result_pages"))
 
 
-def search_source_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """From captured result pages to staged, ranked listings for every source."""
+def _page_listings(spark, folder):
     feeds = _t(spark, folder, "search_feeds")
     hits = sl_plan.page_hits(_t(spark, folder, "result_pages"), feeds)
-    ranked = materialized(sl_plan.source_listings(hits, _t(spark, folder, "search_queries"), feeds,
-                                                  _patterns(spark, folder), tie="chain_id"), "listings")
+    return materialized(sl_plan.source_listings(hits, _t(spark, folder, "search_queries"), feeds,
+                                                _patterns(spark, folder), tie="chain_id"), "listings")
+
+
+def search_and_enrich_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings from captured result pages with every description and analysis
+    that detail pages and model answers give, staged per source."""
+    return enrich_listings(_page_listings(spark, folder), _t(spark, folder, "description_store"), _t(spark, folder, "detail_pages"),
+                           _t(spark, folder, "analysis_responses"), AS_OF, new_work_dir(spark, "enriched-run"), _sources(spark, folder))
+
+
+def search_source_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """From captured result pages to staged, ranked listings for every source."""
+    ranked = _page_listings(spark, folder)
     root = new_work_dir(spark, "staged")
     sl_plan.stage_source_listings(ranked, root, _sources(spark, folder))
     return ranked
@@ -490,7 +505,8 @@ def detail_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     """The store with every resolved detail page upserted, written as a new snapshot."""
-    resolved = store_ops.resolve_fetch_attempts(parse_detail_pages(_t(spark, folder, "detail_pages")))
+    parsed = parse_detail_pages(_t(spark, folder, "detail_pages"))
+    resolved = materialized(store_ops.resolve_fetch_attempts(parsed), "resolved")
     new_rows = store_ops.described_rows(resolved, AS_OF.isoformat())
     merged = store_ops.upsert_descriptions(_t(spark, folder, "description_store"), new_rows)
     root = new_work_dir(spark, "store")
@@ -537,13 +553,12 @@ def _zero(c: str):
 
 
 def refresh_description_store(spark: SparkSession, folder: str) -> DataFrame:
-    """One budgeted refresh run; the new store is written as a new snapshot."""
+    """One budgeted refresh run: the new store as a snapshot, and the listings
+    staged again with its descriptions."""
     staged = _t(spark, folder, "staged_listings")
-    _, new_store = refresh_plan.refresh_description_store(
+    return refresh_plan.refresh_description_store(
         staged, _t(spark, folder, "description_store"), _t(spark, folder, "detail_pages"),
-        FETCH_LIMIT, AS_OF)
-    root = new_work_dir(spark, "store")
-    return spark.read.parquet(store_io.write_description_store(new_store, root))
+        new_work_dir(spark, "store"), new_work_dir(spark, "staged"), FETCH_LIMIT, AS_OF)
 
 
 def catch_up_description_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -601,13 +616,14 @@ def run_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store_io.write_description_store(_t(spark, folder, "description_store"), store_root)
     report = run(spark, _t(spark, folder, "result_pages"), _t(spark, folder, "search_feeds"),
                  _t(spark, folder, "search_queries"), _patterns(spark, folder),
-                 _t(spark, folder, "detail_pages"), store_root, stage_root, board_root, AS_OF, FETCH_LIMIT)
+                 _t(spark, folder, "detail_pages"), store_root, stage_root, board_root, AS_OF, FETCH_LIMIT,
+                 responses=_t(spark, folder, "analysis_responses"))
     return report
 
 
 def extract_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Result pages run through a caller-supplied parser (here: all links)."""
-    from jobloom.functions.pages import LINK_SCHEMA, page_links
+    from jobloom.functions.nodes import LINK_SCHEMA, page_links
     from jobloom.operators.extract import extract_listings as run
     schema = spark.createDataFrame([], LINK_SCHEMA).schema
     return run(_t(spark, folder, "result_pages"), page_links, schema, ["html", "base_url"],

@@ -1,40 +1,36 @@
 """Extraction jobs: captured page tables to rows.
 
-Pages are parsed inside Arrow-batched ``mapInArrow`` tasks, one pass per
-page, with no shuffle.  Only the columns a parser needs cross into Python;
-the output is a declared schema, so the plan downstream stays in the JVM.
+Python only turns a page into its nodes, inside Arrow-batched ``mapInArrow``
+tasks with no shuffle; which nodes make which field is decided by Spark
+expressions (:mod:`jobloom.functions.page_fields`).
 """
 
 from __future__ import annotations
 
-import sys
 from typing import Callable, Iterable, Iterator
 
+import sys
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F, types as T
 
-import jobloom.functions.html as _html
-import jobloom.functions.pages as _pages
-from jobloom.functions.pages import RECORD_FIELDS, detail_page, result_page
+import jobloom.functions.nodes as _nodes
+from jobloom.functions.nodes import embedded_posting, read
+from jobloom.functions.page_fields import (RECORD_FIELDS, body_place, description, has_next_link, page_records,
+                                           withdrawn)
 from jobloom.session import bounded_broadcast
 
-# Ship the per-page helpers with the task closures, so executors need no
-# installed copy of this package.
-for _m in (_html, _pages, sys.modules[__name__]):
+# Ship the page reader with the task closures, so executors need no installed
+# copy of this package.
+for _m in (_nodes, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_m)
 
-RECORD_TYPE = T.StructType(
-    [T.StructField("row_pos", T.LongType())]
-    + [T.StructField(f, T.StringType()) for f in RECORD_FIELDS[1:]])
-_ARROW_RECORD = pa.struct([pa.field("row_pos", pa.int64())]
-                          + [pa.field(f, pa.string()) for f in RECORD_FIELDS[1:]])
-
 
 def _arrow(dt: T.DataType) -> pa.DataType:
     simple = {T.StringType: pa.string(), T.LongType: pa.int64(), T.IntegerType: pa.int32(),
               T.BooleanType: pa.bool_(), T.TimestampNTZType: pa.timestamp("us"),
-              T.DoubleType: pa.float64()}
+              T.DoubleType: pa.float64(), T.MapType: pa.map_(pa.string(), pa.string())}
     for k, v in simple.items():
         if isinstance(dt, k):
             return v
@@ -48,14 +44,15 @@ def _arrow(dt: T.DataType) -> pa.DataType:
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy Python work at least one task per core.
 
-    Page tables usually arrive as many files and need nothing; a table held in
-    fewer partitions than the cluster has cores (one large file, say) is
-    spread round-robin first, since parsing costs far more than the move.
+    Page tables usually arrive in many splits and need nothing.  A table whose
+    estimated size fills fewer splits than the cluster has cores is dealt out
+    round-robin first, since parsing costs far more than the move.  The
+    estimate comes from the plan; nothing is run for it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    session = df.sparkSession
+    cores = session.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if size < cores * session._jsparkSession.sessionState().conf().filesMaxPartitionBytes() else df
 
 
 def _map_rows(df: DataFrame, fn: Callable[[dict], dict], passthrough: list,
@@ -83,29 +80,39 @@ def _map_rows(df: DataFrame, fn: Callable[[dict], dict], passthrough: list,
     return src.mapInArrow(run, out_schema)
 
 
-PAGE_PARSE_TYPE = T.StructType([
-    T.StructField("has_next", T.BooleanType()),
-    T.StructField("records", T.ArrayType(RECORD_TYPE)),
-])
+NODES = T.ArrayType(T.StructType([
+    T.StructField("at", T.IntegerType()), T.StructField("last", T.IntegerType()), T.StructField("up", T.IntegerType()),
+    T.StructField("tag", T.StringType()), T.StructField("text", T.StringType()),
+    T.StructField("attrs", T.MapType(T.StringType(), T.StringType()))]))
+POSTING = T.StructType([T.StructField("description", T.StringType()), T.StructField("education", T.StringType())])
+PAGE = T.StructType([T.StructField("nodes", NODES), T.StructField("embedded", POSTING)])
 
 
-def _parse_result_row(row: dict) -> dict:
-    has_next, records = result_page(row["layout"], row["html"], row["base_url"])
-    return {"has_next": has_next, "records": records if row["html"] is not None else None}
+def _read_page(row: dict) -> dict:
+    if row["html"] is None:
+        return {}
+    page = read(row["html"], row.get("base"))
+    return {"nodes": [node | {"attrs": list(node["attrs"].items())} for node in page.nodes], "embedded": embedded_posting(page.scripts)}
 
 
 def parse_result_pages(pages: DataFrame, feeds: DataFrame, keep: list | None = None) -> DataFrame:
     """One row per result page with ``layout``, ``has_next`` and its identified
-    ``records`` (an array in page order; null for a failed fetch).
+    ``records`` (an array in page order; both null for a failed fetch).
 
     ``pages`` needs ``source, channel, base_url, html``; the layout comes from
     the feed.  ``keep`` names the page columns carried through.
     """
     keep = keep or ["chain_id", "source", "channel", "query_pos", "page_no", "captured_at"]
     layouts = feeds.select("source", "channel", "layout").dropDuplicates(["source", "channel"])
-    joined = pages.join(bounded_broadcast(layouts, bounded_by=feeds), ["source", "channel"], "inner")
-    return _map_rows(joined, _parse_result_row, keep + ["layout"], ["layout", "html", "base_url"],
-                     PAGE_PARSE_TYPE)
+    needed = dict.fromkeys([*keep, "source", "channel", "base_url", "html"])
+    joined = spread(pages.select(*needed)).join(bounded_broadcast(layouts, bounded_by=feeds), ["source", "channel"], "inner")
+    # Links of table pages start at the site, those of others at the page.
+    site = F.regexp_extract("base_url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", 0)
+    based = joined.withColumn("base", F.when(F.col("layout") == "table", site).otherwise(F.col("base_url")))
+    read_pages = _map_rows(based, _read_page, [*keep, "layout", "base_url"], ["html", "base"], T.StructType(PAGE.fields[:1]))
+    nodes = F.col("nodes")
+    return read_pages.select(*keep, "layout", F.when(nodes.isNotNull(), has_next_link(nodes)).alias("has_next"),
+                             page_records(F.col("layout"), nodes, F.col("base_url")).alias("records"))
 
 
 def explode_records(parsed: DataFrame, keep: list | None = None) -> DataFrame:
@@ -115,28 +122,28 @@ def explode_records(parsed: DataFrame, keep: list | None = None) -> DataFrame:
             .select(*keep, *[F.col("r")[f].alias(f) for f in RECORD_FIELDS]))
 
 
-DETAIL_PARSE_TYPE = T.StructType([
-    T.StructField("description", T.StringType()),
-    T.StructField("deleted", T.BooleanType()),
-    T.StructField("resolved", T.BooleanType()),
-    T.StructField("page_education", T.StringType()),
-    T.StructField("jsonld_found", T.BooleanType()),
-    T.StructField("jsonld_description", T.StringType()),
-    T.StructField("jsonld_education", T.StringType()),
-    T.StructField("sel_matched", T.IntegerType()),
-    T.StructField("sel_text", T.StringType()),
-])
-
-
-def _parse_detail_row(row: dict) -> dict:
-    return detail_page(row["html"])
-
-
 def parse_detail_pages(pages: DataFrame, keep: list | None = None) -> DataFrame:
-    """One row per detail page with the fields of :func:`detail_page`
-    (all null for a failed fetch)."""
+    """One row per detail page, all fields null for a failed fetch.
+
+    ``description``, ``deleted`` and ``resolved`` say what the page tells of the
+    posting, ``jsonld_*`` what its embedded JobPosting does (``page_education``
+    too, unless the posting is withdrawn), ``sel_*`` which of the usual body
+    elements it has.
+    """
     keep = keep or ["source", "job_id", "attempt", "fetched_at"]
-    return _map_rows(pages, _parse_detail_row, keep, ["html"], DETAIL_PARSE_TYPE)
+    read_pages = _map_rows(pages, _read_page, keep, ["html"], PAGE)
+    nodes, embedded = F.col("nodes"), F.col("embedded")
+    there = lambda value: F.when(nodes.isNotNull(), value)
+    text = lambda value: there(F.coalesce(value, F.lit("")))
+    found = read_pages.select(
+        *keep, there(withdrawn(nodes)).alias("deleted"), text(description(nodes, embedded["description"])).alias("body"),
+        there(embedded.isNotNull()).alias("jsonld_found"), text(embedded["description"]).alias("jsonld_description"),
+        text(embedded["education"]).alias("jsonld_education"), body_place(nodes).alias("place"), nodes.isNotNull().alias("fetched"))
+    live = lambda value: F.when(F.col("deleted"), "").otherwise(value)
+    return found.select(
+        *keep, live(F.col("body")).alias("description"), "deleted", (F.col("deleted") | (F.col("body") != "")).alias("resolved"),
+        live(F.col("jsonld_education")).alias("page_education"), "jsonld_found", "jsonld_description", "jsonld_education",
+        F.col("place.matched").alias("sel_matched"), F.when(F.col("fetched"), F.coalesce("place.text", F.lit(""))).alias("sel_text"))
 
 
 def extract_listings(pages: DataFrame, parser: Callable[[dict], list], schema: T.StructType,

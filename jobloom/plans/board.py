@@ -2,28 +2,15 @@
 
 from __future__ import annotations
 
-from typing import Optional, Sequence
-
 from pyspark.sql import DataFrame
 
 from jobloom.functions.dates import filter_recent
 from jobloom.operators.listings import conform_listings, rank_listings
 from jobloom.schemas import BOARD_COLUMNS, BOARD_TEXT_COLUMNS
-from jobloom.sources.publish import publish_board
 
 BOARD_TIES = ("scraper", "remote_or_lab", "job_id")
 
 
-def unify_sources(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack conformed staged sources; each keeps its ``scraper`` name and nothing
-    is deduplicated across sources."""
-    conformed = [conform_listings(f, BOARD_TEXT_COLUMNS + ["scraper"]) for f in frames]
-    out = conformed[0]
-    for f in conformed[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def recent_board_rows(staged: DataFrame, as_of, days: int = 90) -> DataFrame:
     """Staged rows conformed to the board's text columns, keeping those posted
     on or after ``as_of - days`` (dates as MM/dd/yyyy).  Each row depends on
@@ -49,14 +36,3 @@ def require_rows(staged: DataFrame) -> None:
     """Fail the run when no source has any staged row."""
     if staged.isEmpty():
         raise RuntimeError("no staged source has any row; nothing to publish")
-
-
-def build_and_publish(staged: DataFrame, as_of, root: str, days: int = 90) -> Optional[str]:
-    """Build the board and publish it as a new version in rank order; an empty
-    board leaves the previous one in place.  Fails when nothing is staged."""
-    require_rows(staged)
-    return publish_board(build_job_board(staged, as_of, days), root)
-
-
-__all__ = ["build_job_board", "build_and_publish", "rank_board", "recent_board_rows", "unify_sources",
-           "require_rows"]

@@ -7,6 +7,7 @@ from typing import Optional, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobloom.plans.board import build_job_board
+from jobloom.plans.enrich import apply_answers
 from jobloom.plans.refresh import refresh_once
 from jobloom.plans.source_listings import page_hits, source_listings, stage_source_listings
 from jobloom.operators.store_ops import attach_descriptions
@@ -20,13 +21,14 @@ from jobloom.sources.store import load_description_store, write_description_stor
 def run_daily_refresh(spark: SparkSession, pages: DataFrame, feeds: DataFrame, queries: DataFrame,
                       patterns: Sequence[str], detail_pages: DataFrame, store_root: str,
                       stage_root: str, board_root: str, as_of, limit: Optional[int] = 100,
-                      enrich_sources: Sequence[str] = ("campus_board",)) -> DataFrame:
+                      enrich_sources: Sequence[str] = ("campus_board",), responses: Optional[DataFrame] = None) -> DataFrame:
     """Run every step of a day and return per-source counts.
 
     1. Search: listings of every feed from the captured result pages.
     2. Gate: stop when no source produced a listing.
     3. Enrich: the sources in ``enrich_sources`` get descriptions through a
-       budgeted store refresh; the new store is written as a new snapshot.
+       budgeted store refresh; answers of the model in ``responses`` are written
+       in, and the new store is written as a new snapshot.
     4. Stage: one CSV dataset per searched source (other datasets under
        ``stage_root`` stay and are still combined).
     5. Combine and publish: all staged datasets become the ranked board,
@@ -41,7 +43,7 @@ def run_daily_refresh(spark: SparkSession, pages: DataFrame, feeds: DataFrame, q
     store = load_description_store(spark, store_root)
     enrich = staged_today.filter(F.col("scraper").isin(*enrich_sources))
     new_store, _ = refresh_once(enrich, store, detail_pages, limit, as_of)
-    write_description_store(new_store, store_root)
+    write_description_store(new_store if responses is None else apply_answers(new_store, responses), store_root)
     described = attach_descriptions(enrich, load_description_store(spark, store_root))
     others = staged_today.filter(~F.col("scraper").isin(*enrich_sources))
     for c in ("description", "summary", "education_requirements"):

@@ -10,7 +10,9 @@ from jobloom.functions.dates import as_date
 from jobloom.operators.extract import parse_detail_pages
 from jobloom.operators.store_ops import (attach_descriptions, described_rows, resolve_fetch_attempts,
                                          select_uncached, take_fetch_budget, upsert_descriptions)
+from jobloom.schemas import STAGED_COLUMNS
 from jobloom.session import checkpointed
+from jobloom.sources.staged_csv import stage_listings
 from jobloom.sources.store import _fs, load_description_store, write_description_store
 
 FEED = ["scraper", "remote_or_lab"]
@@ -70,15 +72,18 @@ def refresh_once(staged: DataFrame, store: DataFrame, detail_pages: DataFrame,
     return store, selected_all
 
 
-def refresh_description_store(staged: DataFrame, store: DataFrame, detail_pages: DataFrame,
-                              limit: Optional[int] = 100, as_of=None):
-    """Refresh once and join descriptions back to the listings.
+def refresh_description_store(staged: DataFrame, store: DataFrame, detail_pages: DataFrame, store_root: str,
+                              stage_root: str, limit: Optional[int] = 100, as_of=None) -> DataFrame:
+    """Refresh once, write the new store as a snapshot, and stage the listings
+    again with the descriptions it now holds.
 
-    Returns ``(listings, new_store)``.  Listings without key or url pass through
-    with whatever the store holds for them (nothing, for an empty key).
+    Listings without key or url pass through with whatever the store holds for
+    them (nothing, for an empty key).  Returns the new store.
     """
     new_store, _ = refresh_once(staged, store, detail_pages, limit, as_of)
-    return attach_descriptions(staged, new_store), new_store
+    stored = staged.sparkSession.read.parquet(write_description_store(new_store, store_root))
+    stage_listings(attach_descriptions(staged, stored), stage_root, columns=STAGED_COLUMNS)
+    return stored
 
 
 def _tried_keys(spark: SparkSession, root: str) -> DataFrame:

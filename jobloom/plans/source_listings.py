@@ -51,9 +51,9 @@ def page_hits(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     return hits.select(*EXTRACTED_HIT_COLUMNS, "captured_at")
 
 
-def stage_source_listings(listings: DataFrame, root: str, sources: Sequence[str]) -> dict:
+def stage_source_listings(listings: DataFrame, root: str, sources: Sequence[str], extra: Sequence[str] = ()) -> dict:
     """Stage listings as one CSV dataset per source (every source written, empty
-    when it has no rows)."""
+    when it has no rows), with ``extra`` columns after the usual ones."""
     staged = listings.withColumn("scraper", F.col("source"))
-    cols = [c for c in STAGED_COLUMNS if c in staged.columns]
+    cols = [c for c in [*STAGED_COLUMNS, *extra] if c in staged.columns]
     return stage_listings(staged, root, sources=sources, columns=cols)

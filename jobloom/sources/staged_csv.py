@@ -57,7 +57,9 @@ def stage_listings(df: DataFrame, root: str, sources: Sequence[str] | None = Non
     the per-source writes then run as concurrent jobs.
     """
     columns = [c for c in (columns or df.columns)]
-    staged = materialized(df.select(*columns).filter(F.col(by).isNotNull()), "stage", partition_by=by)
+    # An empty name cannot be a partition value, so every name gets a letter before it.
+    named = df.select(*columns).filter(F.col(by).isNotNull()).withColumn("_dataset", F.concat(F.lit("s"), by))
+    staged = materialized(named, "stage", partition_by="_dataset")
     present = filled_columns(staged, by, [c for c in columns if c != by])
     names = list(dict.fromkeys(list(sources or []) + sorted(k for k in present if k is not None)))
 
@@ -66,7 +68,7 @@ def stage_listings(df: DataFrame, root: str, sources: Sequence[str] | None = Non
         if by not in cols:
             cols = [by] + cols
         path = f"{root.rstrip('/')}/{folder_name(name)}"
-        staged.filter(F.col(by) == name).select(*cols).write.mode("overwrite") \
+        staged.filter(F.col("_dataset") == "s" + name).select(*cols).write.mode("overwrite") \
             .options(**CSV_OPTIONS).csv(path)
         return name, path
 

@@ -1,7 +1,9 @@
 """Jobs without reference SQL compared with plain-Python versions of their rules."""
 
+import json
 import os
 import re
+from html import unescape
 
 from jobloom import jobs
 from tests.conftest import data_root
@@ -44,17 +46,47 @@ def test_education_rules_on_odd_sentences(spark):
     assert got == [education(t) for t in texts]
 
 
+def plain_page(html):
+    """Description and withdrawn flag of a detail page, by regular expressions
+    (enough for the tables' pages, whose divs are closed)."""
+    posting = next((d for body in re.findall(r"<script type=.application/ld.json.>(.*?)</script>", html, re.S)
+                    for d in readable(body) if isinstance(d, dict) and d.get("@type") == "JobPosting"), {})
+    shown = re.sub(r"<!--.*?-->|<(script|style)\b.*?</\1>", "", html, flags=re.S)
+    text = lambda markup: " ".join(t for t in (unescape(x).strip() for x in re.split(r"<[^>]*>", markup)) if t)
+
+    def part(name):
+        start = re.search(rf"<div[^>]*\bid=.{name}\W[^>]*>|<div[^>]*\bid=.{name}.>", shown)
+        depth, end = 1, len(shown)
+        for tag in re.finditer(r"<(/?)div\b[^>]*>", shown[start.end():] if start else ""):
+            depth += -1 if tag[1] else 1
+            if not depth:
+                end = start.end() + tag.start()
+                break
+        return text(shown[start.end():end]) if start else ""
+
+    deleted = any(x in text(shown).lower() for x in ("no longer an active posting", "position deleted"))
+    body = "\n\n".join(filter(None, map(part, ("jobDesc", "jobStatement")))) or part("job") or part("mainContent") or text(posting.get("description") or "")
+    return {"description": "" if deleted else body, "deleted": deleted, "resolved": deleted or body != ""}
+
+
+def readable(body):
+    try:
+        data = json.loads(body)
+    except ValueError:
+        return []
+    return data if isinstance(data, list) else [data]
+
+
 def _first_resolving(folder, max_attempts=2):
     """Per (source, job_id): all keys, and the first attempt below the limit
     that resolved, with its page fields, computed row by row in Python."""
     import pyarrow.parquet as pq
-    from jobloom.functions.pages import detail_page
     pages = pq.read_table(f"{folder}/detail_pages.parquet", columns=["source", "job_id", "attempt", "html"])
     keys, first = set(), {}
     for row in pages.to_pylist():
         key = (row["source"], row["job_id"])
         keys.add(key)
-        page = detail_page(row["html"])
+        page = plain_page(row["html"]) if row["html"] is not None else None
         if row["attempt"] < max_attempts and page and page["resolved"]:
             if key not in first or row["attempt"] < first[key][0]:
                 first[key] = (row["attempt"], page)

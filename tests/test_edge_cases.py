@@ -7,7 +7,6 @@ import os
 from pyspark.sql import functions as F
 
 from jobloom import jobs
-from jobloom.functions.html import parse
 from jobloom.functions.relevance import kw_idx1
 from jobloom.operators.analysis import parse_analysis_results
 from jobloom.plans.refresh import catch_up
@@ -28,11 +27,6 @@ def test_analysis_content_must_be_an_array(spark):
     assert [r.job_id for r in parse_analysis_results(df).collect()] == ["1"]
 
 
-def test_stray_angle_bracket_keeps_its_text_whole():
-    assert parse("<p>GPA < 3 req</p>").text("|") == "GPA < 3 req"
-    assert parse("<p>a<b>b</b>c</p>").text("|") == "a|b|c"
-
-
 def test_no_result_pages_no_requests(spark, sf001):
     assert jobs.build_search_requests(spark, sf001, max_pages=0).count() == 0
 
