@@ -9,9 +9,12 @@ others whose lines are as dense with text outside links; where it lies in an
 article element, only such stretches count.
 
 Elements without a closing tag end where an enclosing one does, or where the
-next paragraph, item or cell begins.  Class names mark adverts, menus and the
-like, but not where they would take nearly all running text from a page without
-an article element.  Null and empty pages give an empty text.
+next paragraph, item or cell begins; a tag or quote without an end goes on to the
+end of the page, as in a browser.  Time grows in proportion to the page, however
+broken it is.  Class names mark adverts, menus and the like, but not where they
+would take the running text from a page without an article element: what is left
+must have a line at least a quarter as long as the longest otherwise.  Null and
+empty pages give an empty text.
 """
 
 from __future__ import annotations
@@ -30,12 +33,12 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW = 3
-#: Characters per line of running text, and of a text too large for a part of the page.
-DENSE, LARGE = 80, 500
+#: Characters per line of running text.
+DENSE = 80
 
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
+_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>?",
                      re.S | re.I)
-_TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""")
+_TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*+)((?:"[^"]*+"?|'[^']*+'?|[^>"']++)*+)>?""")
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
 
@@ -65,14 +68,47 @@ def is_page_part(name: str, attributes: str, by_class: bool = True) -> bool:
         word in PAGE_WORDS for value in _NAME.findall(attributes) for word in value.strip("\"'").lower().split())
 
 
-def _place(opened: list[str], names: tuple[str, ...], bounds: frozenset[str]) -> int:
-    """Where the innermost open element of these names is, or the end."""
-    for k in range(len(opened) - 1, -1, -1):
-        if opened[k] in names:
-            return k
-        if opened[k] in bounds:
-            break
-    return len(opened)
+class Opened:
+    """The open elements, with the places of each name, so that none is searched for."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.places: dict[str, list[int]] = {}
+        #: Per element: the container it stands in, the one around that, and
+        #: whether a paragraph, heading or the like lies between.
+        self.homes: list[tuple[int, int, bool]] = [(0, 0, True)]
+        self.serial = 0
+
+    def last(self, names: Iterable[str]) -> int:
+        """Where the innermost open element of these names is, or -1."""
+        return max((self.places[name][-1] for name in names if self.places.get(name)), default=-1)
+
+    def within(self, names: Iterable[str], bounds: Iterable[str]) -> int:
+        """The same, or the end if one of ``bounds`` lies further in."""
+        at = self.last(names)
+        return at if at >= 0 and at >= self.last(bounds) else len(self.names)
+
+    def open(self, name: str) -> None:
+        inner, outer, blocked = self.homes[-1]
+        self.serial += 1
+        self.homes.append((inner, outer, blocked) if name in INLINE else (inner, outer, True) if name in TEXT_BLOCKS
+                          else (self.serial, inner, name != "div"))
+        self.places.setdefault(name, []).append(len(self.names))
+        self.names.append(name)
+
+    def keep(self, size: int) -> list[str]:
+        """End all elements from a place on and return their names."""
+        gone = self.names[size:]
+        for name in reversed(gone):
+            self.places[name].pop()
+        del self.names[size:], self.homes[size + 1:]
+        return gone
+
+    def home(self) -> int:
+        """The container whose text is being read; a ``div`` that holds text
+        itself is a block of the container around it."""
+        inner, outer, blocked = self.homes[-1]
+        return inner if blocked else outer
 
 
 @dataclass
@@ -87,9 +123,8 @@ def text_lines(html: str, by_class: bool = True) -> list[Line]:
     """The page's text blocks, one per line, with empty lines where the article
     may begin or end."""
     lines, block, at = [], [], 0
-    linked, border, last, serial = 0, False, None, 0  # characters in links; a page part or article edge since the last line
-    numbers = []  # of the open elements
-    opened, skipped, inside = [], None, 0  # open elements; place of the page part being skipped; articles open
+    linked, border, last = 0, False, None  # characters in links; a page part or article edge since the last line
+    opened, skipped, inside = Opened(), None, 0  # open elements; place of the page part being skipped; articles open
     html = _UNSEEN.sub("", html)
 
     def close(gap: bool = False) -> None:
@@ -97,7 +132,7 @@ def text_lines(html: str, by_class: bool = True) -> list[Line]:
         text = " ".join(unescape("".join(block)).split())
         block.clear()
         if text:
-            home = next((n for n, x in zip(reversed(numbers), reversed(opened)) if x not in TEXT_BLOCKS and x not in INLINE), 0)
+            home = opened.home()
             if border and home != last:
                 lines.extend([Line()] * WINDOW)
             lines.append(Line(text, max(0, len(text) - linked), inside > 0))
@@ -109,7 +144,7 @@ def text_lines(html: str, by_class: bool = True) -> list[Line]:
         end, name = tag[1] == "/", tag[2].lower()
         if skipped is None:
             block.append(html[at:tag.start()])
-            if "a" in opened:
+            if opened.places.get("a"):
                 linked += len(block[-1])
             if name not in INLINE:
                 close()
@@ -117,13 +152,12 @@ def text_lines(html: str, by_class: bool = True) -> list[Line]:
         if name in VOID or tag[3].endswith("/"):
             continue
         if end:
-            keep = _place(opened, (name,), frozenset() if name in ARTICLE or name in ("body", "html") else ARTICLE)
+            keep = opened.within((name,), () if name in ARTICLE or name in ("body", "html") else ARTICLE)
         else:
-            keep = _place(opened, ENDS[name], BOUNDS) if name in ENDS else len(opened)
+            keep = opened.within(ENDS[name], BOUNDS) if name in ENDS else len(opened.names)
             if name not in INLINE and name not in IN_PARAGRAPH:
-                keep = min(keep, _place(opened, ("p",), BOUNDS))
-        left = sum(x in ARTICLE for x in opened[keep:])
-        del opened[keep:], numbers[keep:]
+                keep = min(keep, opened.within(("p",), BOUNDS))
+        left = sum(x in ARTICLE for x in opened.keep(keep))
         if skipped is not None and (keep <= skipped or name in ARTICLE and not end and not inside):
             skipped = None
         if left:
@@ -131,15 +165,13 @@ def text_lines(html: str, by_class: bool = True) -> list[Line]:
             close(gap=True)
         if end:
             continue
-        opened.append(name)
-        serial += 1
-        numbers.append(serial)
+        opened.open(name)
         if skipped is None and name in ARTICLE:
             close(gap=True)
             inside += 1
         elif skipped is None and is_page_part(name, tag[3], by_class):
             close(gap=True)
-            skipped = len(opened) - 1
+            skipped = len(opened.names) - 1
         elif name in ARTICLE:
             inside += 1
     if skipped is None:
@@ -151,9 +183,10 @@ def text_lines(html: str, by_class: bool = True) -> list[Line]:
 def main_text(html: str | None) -> str:
     html = html or ""
     text = article_text(text_lines(html))
-    if 4 * len(text) < len(html) and not _ARTICLE.search(html):
+    if not _ARTICLE.search(html):
         whole = article_text(text_lines(html, by_class=False))
-        if len(whole) >= max(LARGE, 4 * len(text), DENSE * (whole.count("\n") + 1)):
+        longest = lambda t: max(map(len, t.split("\n")))
+        if 4 * longest(text) < longest(whole):
             return whole
     return text
 
