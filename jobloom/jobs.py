@@ -16,7 +16,7 @@ from jobloom.functions.dates import filter_recent, posted_on
 from jobloom.functions.relevance import with_relevance
 from jobloom.functions.urls import search_url
 from jobloom.functions.text import education_sentences, mentions, skills_found, summary, title_kept
-from jobloom.operators import analysis, boards, listings, reports, search, store_ops
+from jobloom.operators import analysis, boards, captures, listings, reports, search, store_ops
 from jobloom.operators.extract import explode_records, parse_detail_pages, parse_result_pages
 from jobloom.operators.pages import page_columns, trim_page_chains
 from jobloom.plans import board as board_plan
@@ -353,6 +353,22 @@ def approx_distinct_listings(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_distinct_listings(_t(spark, folder, "search_hits"))
 
 
+def date_postings_by_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """When each posting really went up, from all its captures."""
+    return captures.date_postings_by_captures(_t(spark, folder, "search_hits"))
+
+
+def field_fill_watch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, day and field, the share of captured listings with a value,
+    against the week before."""
+    return captures.field_fill_watch(_t(spark, folder, "search_hits"))
+
+
+def order_queries_by_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's queries, those that add most postings first."""
+    return captures.order_queries_by_gain(_t(spark, folder, "search_hits"), _patterns(spark, folder))
+
+
 # -- site postings --------------------------------------------------------------
 
 def search_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -561,6 +577,13 @@ def refresh_description_store(spark: SparkSession, folder: str) -> DataFrame:
         new_work_dir(spark, "store"), new_work_dir(spark, "staged"), FETCH_LIMIT, AS_OF)
 
 
+def recheck_stored_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The store checked against newer captures of its postings' pages, written
+    as a new snapshot, with what became of each row."""
+    return refresh_plan.recheck_stored_postings(_t(spark, folder, "description_store"), _t(spark, folder, "detail_pages"),
+                                                new_work_dir(spark, "store"))
+
+
 def catch_up_description_store(spark: SparkSession, folder: str) -> DataFrame:
     """Budgeted refresh runs repeated until nothing is pending."""
     root = new_work_dir(spark, "store")
@@ -587,6 +610,13 @@ def stream_hits_to_listings(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "search_feeds"), _patterns(spark, folder), new_work_dir(spark, "stream-listings"))
 
 
+def stream_new_posting_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per posting in a stream of search hits that no board has shown."""
+    from jobloom.streaming import jobs as streams
+    return streams.stream_new_posting_alerts(spark, f"{folder.rstrip('/')}/search_hits.parquet", _t(spark, folder, "published_boards"),
+                                             _patterns(spark, folder), new_work_dir(spark, "stream-alerts"))
+
+
 def stream_result_pages_to_hits(spark: SparkSession, folder: str) -> DataFrame:
     """The hit table kept current from a stream of captured result pages."""
     from jobloom.streaming import jobs as streams

@@ -93,6 +93,40 @@ def upsert_descriptions(store: DataFrame, new_rows: DataFrame) -> DataFrame:
     return kept.select(*STORE_COLUMNS).unionByName(new_rows.select(*STORE_COLUMNS))
 
 
+def newer_captures(store: DataFrame, pages: DataFrame) -> DataFrame:
+    """Pages of stored postings fetched on a later day than the stored row, or on
+    any day if its ``fetched_date`` names none.
+
+    The store side is only keys and dates, so no description is moved for it.
+    """
+    text = F.substring("fetched_date", 1, 10)
+    day = F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    stored = store.select(*KEY, day.alias("_stored_on"))
+    return (pages.join(stored, KEY).filter(F.col("_stored_on").isNull() | (F.to_date("fetched_at") > F.col("_stored_on")))
+            .drop("_stored_on"))
+
+
+def recheck_stored(store: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The store after a look at newer captures, with an ``outcome`` per row.
+
+    ``resolved`` holds at most one resolved capture per posting.  Rows without
+    one are ``unchecked`` and stay as they are.  ``unchanged`` rows take only
+    the capture's day, so their analysis stays; ``withdrawn`` and ``rewritten``
+    ones become new rows, whose analysis has to be asked for again.
+    """
+    fresh = described_rows(resolved, F.date_format("fetched_at", "yyyy-MM-dd"))
+    new = fresh.select(*KEY, F.struct(*[c for c in STORE_COLUMNS if c not in KEY]).alias("_new"))
+    was_gone, is_gone = F.coalesce("deleted", F.lit(False)), F.coalesce("_new.deleted", F.lit(False))
+    same_text = ~was_gone & ~is_gone & F.col("description").eqNullSafe(F.col("_new.description"))
+    outcome = (F.when(F.col("_new").isNull(), "unchecked").when((was_gone & is_gone) | same_text, "unchanged")
+               .when(is_gone, "withdrawn").otherwise("rewritten"))
+    replaced = F.col("outcome").isin("withdrawn", "rewritten")
+    checked = store.join(new, KEY, "left").withColumn("outcome", outcome)
+    return checked.select(*KEY, "outcome", *[
+        F.when(replaced | ((F.col("outcome") == "unchanged") & F.lit(c == "fetched_date")), F.col("_new")[c])
+        .otherwise(F.col(c)).alias(c) for c in STORE_COLUMNS if c not in KEY])
+
+
 def attach_descriptions(staged: DataFrame, store: DataFrame, with_analysis: bool = False) -> DataFrame:
     """Staged rows with the stored description, summary and education (and with
     ``with_analysis`` the three analysis columns); unmatched rows get nulls and

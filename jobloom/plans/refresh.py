@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobloom.functions.dates import as_date
 from jobloom.operators.extract import parse_detail_pages
-from jobloom.operators.store_ops import (attach_descriptions, described_rows, resolve_fetch_attempts,
-                                         select_uncached, take_fetch_budget, upsert_descriptions)
+from jobloom.operators.store_ops import (attach_descriptions, described_rows, newer_captures, recheck_stored,
+                                         resolve_fetch_attempts, select_uncached, take_fetch_budget, upsert_descriptions)
 from jobloom.schemas import STAGED_COLUMNS
-from jobloom.session import checkpointed
+from jobloom.session import checkpointed, materialized
 from jobloom.sources.staged_csv import stage_listings
 from jobloom.sources.store import _fs, load_description_store, write_description_store
 
@@ -86,6 +86,20 @@ def refresh_description_store(staged: DataFrame, store: DataFrame, detail_pages:
     return stored
 
 
+def recheck_stored_postings(store: DataFrame, detail_pages: DataFrame, store_root: str) -> DataFrame:
+    """Compare stored postings with newer captures of their pages and write the
+    store that results as a snapshot; returns it with each row's ``outcome``.
+
+    Only pages newer than their stored row are parsed, and once: what they
+    resolve to is written before the snapshot and the result read it.
+    """
+    pages = newer_captures(store, detail_pages)
+    resolved = materialized(resolve_fetch_attempts(parse_detail_pages(pages)), "rechecked")
+    checked = recheck_stored(store, resolved)
+    write_description_store(checked.drop("outcome"), store_root)
+    return checked
+
+
 def _tried_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys selected by the committed runs of a catch-up: one delta folder per
     run, ``<root>/run=<n>``, so no run rewrites what earlier runs tried."""

@@ -15,6 +15,7 @@ from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from jobloom.functions.text import title_kept
 from jobloom.operators.extract import explode_records, parse_detail_pages, parse_result_pages
 from jobloom.operators.pages import trim_page_chains
 from jobloom.operators.store_ops import described_rows, resolve_fetch_attempts, upsert_descriptions
@@ -100,6 +101,37 @@ def stream_hits_to_listings(spark: SparkSession, hits_path: str, queries: DataFr
     return read_sources_before(spark, out_root, 1 << 62, out_schema)
 
 
+# -- search hits to alerts -----------------------------------------------------------
+
+ALERT_COLUMNS = ["source", "job_id", "channel", "title", "url", "captured_at"]
+
+
+def stream_new_posting_alerts(spark: SparkSession, hits_path: str, boards: DataFrame, patterns: Sequence[str], work: str,
+                              files_per_batch: Optional[int] = None) -> DataFrame:
+    """One alert per posting that no published board has shown, as soon as a hit
+    with an id and a wanted title arrives.  Returns all alerts sent so far.
+
+    The keys alerted are the stream's state.  They have no watermark, because a
+    hit may come however late; keep them in RocksDB
+    (``spark.sql.streaming.stateStore.providerClass``) where they outgrow
+    memory.  Postings on a board are dropped before they reach the state.  The
+    file sink logs each batch once, so a restart neither loses nor repeats nor
+    changes an alert.
+    """
+    schema = _schema_of(spark, hits_path)
+    alerts = f"{work}/alerts"
+    shown_root = f"{work}/shown"
+    if not path_exists(spark, f"{shown_root}/_SUCCESS"):
+        boards.select(F.col("scraper").alias("source"), "job_id").distinct().write.mode("overwrite").parquet(shown_root)
+    wanted = (read_stream(spark, hits_path, schema, files_per_batch).select(*ALERT_COLUMNS)
+              .filter((F.col("job_id") != "") & title_kept(F.col("title"), patterns))
+              .join(spark.read.parquet(shown_root), ["source", "job_id"], "left_anti")
+              .dropDuplicates(["source", "job_id"]))
+    (wanted.writeStream.format("parquet").option("path", alerts).option("checkpointLocation", f"{work}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(wanted.schema).parquet(alerts)
+
+
 # -- result pages to hits ----------------------------------------------------------
 
 def stream_result_pages_to_hits(spark: SparkSession, pages_path: str, feeds: DataFrame, work: str,
