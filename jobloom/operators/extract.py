@@ -47,10 +47,13 @@ def spread(df: DataFrame) -> DataFrame:
     Page tables usually arrive in many splits and need nothing.  A table whose
     estimated size fills fewer splits than the cluster has cores is dealt out
     round-robin first, since parsing costs far more than the move.  The
-    estimate comes from the plan; nothing is run for it.
+    estimate comes from the plan; nothing is run for it.  A stream's batches
+    have no estimate and are always dealt out.
     """
     session = df.sparkSession
     cores = session.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df.repartition(cores)
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return df.repartition(cores) if size < cores * session._jsparkSession.sessionState().conf().filesMaxPartitionBytes() else df
 
@@ -59,7 +62,7 @@ def _map_rows(df: DataFrame, fn: Callable[[dict], dict], passthrough: list,
               inputs: list, extra: T.StructType) -> DataFrame:
     """Run ``fn`` over each row of ``df`` (as a dict of ``inputs``), keeping the
     ``passthrough`` columns and adding the ``extra`` fields it returns."""
-    src = spread(df.select(*dict.fromkeys(passthrough + inputs)))
+    src = df.select(*dict.fromkeys(passthrough + inputs))
     out_schema = T.StructType([src.schema[c] for c in passthrough] + list(extra.fields))
     arrow_schema = pa.schema([pa.field(f.name, _arrow(f.dataType)) for f in out_schema.fields])
     names = [f.name for f in out_schema.fields]
@@ -131,7 +134,7 @@ def parse_detail_pages(pages: DataFrame, keep: list | None = None) -> DataFrame:
     elements it has.
     """
     keep = keep or ["source", "job_id", "attempt", "fetched_at"]
-    read_pages = _map_rows(pages, _read_page, keep, ["html"], PAGE)
+    read_pages = _map_rows(spread(pages.select(*dict.fromkeys([*keep, "html"]))), _read_page, keep, ["html"], PAGE)
     nodes, embedded = F.col("nodes"), F.col("embedded")
     there = lambda value: F.when(nodes.isNotNull(), value)
     text = lambda value: there(F.coalesce(value, F.lit("")))
@@ -156,6 +159,7 @@ def extract_listings(pages: DataFrame, parser: Callable[[dict], list], schema: T
     the declared fields in order.
     """
     rec = T.StructType(list(schema.fields))
+    pages = spread(pages.select(*dict.fromkeys([*keep, *inputs])))
     parsed = _map_rows(pages, lambda row: {"records": parser(row)}, keep, inputs,
                        T.StructType([T.StructField("records", T.ArrayType(rec))]))
     return (parsed.select(*keep, F.posexplode("records").alias("row_pos", "r"))

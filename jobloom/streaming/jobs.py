@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from jobloom.functions.text import title_kept
 from jobloom.operators.extract import explode_records, parse_detail_pages, parse_result_pages
-from jobloom.operators.pages import trim_page_chains
+from jobloom.operators.pages import reached_pages
 from jobloom.operators.store_ops import described_rows, resolve_fetch_attempts, upsert_descriptions
 from jobloom.plans.board import build_job_board, rank_board, recent_board_rows
 from jobloom.operators.listings import hit_summaries, listings_from_summaries, merge_summaries
@@ -25,7 +25,7 @@ from jobloom.plans.source_listings import ranked_listings, source_listings
 from jobloom.schemas import EXTRACTED_HIT_COLUMNS, STORE_SCHEMA
 from jobloom.sources.store import _fs, conform_store, path_exists, versions
 from jobloom.session import small_list
-from jobloom.streaming.state import (read_before, read_latest, read_sources_before, read_stream,
+from jobloom.streaming.state import (append_available, read_before, read_latest, read_sources_before, read_stream,
                                      run_available, write_sources_version, write_version)
 
 
@@ -119,7 +119,6 @@ def stream_new_posting_alerts(spark: SparkSession, hits_path: str, boards: DataF
     changes an alert.
     """
     schema = _schema_of(spark, hits_path)
-    alerts = f"{work}/alerts"
     shown_root = f"{work}/shown"
     if not path_exists(spark, f"{shown_root}/_SUCCESS"):
         boards.select(F.col("scraper").alias("source"), "job_id").distinct().write.mode("overwrite").parquet(shown_root)
@@ -127,9 +126,7 @@ def stream_new_posting_alerts(spark: SparkSession, hits_path: str, boards: DataF
               .filter((F.col("job_id") != "") & title_kept(F.col("title"), patterns))
               .join(spark.read.parquet(shown_root), ["source", "job_id"], "left_anti")
               .dropDuplicates(["source", "job_id"]))
-    (wanted.writeStream.format("parquet").option("path", alerts).option("checkpointLocation", f"{work}/checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
-    return spark.read.schema(wanted.schema).parquet(alerts)
+    return append_available(spark, wanted, f"{work}/alerts", f"{work}/checkpoint")
 
 
 # -- result pages to hits ----------------------------------------------------------
@@ -138,30 +135,15 @@ def stream_result_pages_to_hits(spark: SparkSession, pages_path: str, feeds: Dat
                                 files_per_batch: Optional[int] = None) -> DataFrame:
     """Parse result pages as they arrive and append the hits of pages whose
     chain is complete up to them; a page's hits are appended exactly once per
-    captured copy."""
-    schema = _schema_of(spark, pages_path)
-    pages_root, marks_root, hits_root = f"{work}/pages", f"{work}/emitted", f"{work}/hits"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_result_pages(batch, feeds).withColumn(
-            "_rid", F.concat(F.lit(f"{batch_id}-"), F.monotonically_increasing_id().cast("string")))
-        _append(parsed, pages_root, batch_id)
-        chains = batch.select("chain_id").distinct()
-        arrived = spark.read.parquet(pages_root).filter(F.col("batch") <= batch_id).drop("batch")
-        kept = trim_page_chains(arrived.join(chains, "chain_id", "left_semi"))
-        if path_exists(spark, marks_root):
-            done = spark.read.parquet(marks_root).filter(F.col("batch") < batch_id).select("_rid")
-            kept = kept.join(done, "_rid", "left_anti")
-        new_hits = explode_records(kept, keep=["chain_id", "source", "channel", "query_pos", "page_no"])
-        _append(new_hits.select(*EXTRACTED_HIT_COLUMNS), hits_root, batch_id)
-        _append(kept.select("_rid"), marks_root, batch_id)
+    captured copy.
 
-    run_available(spark, read_stream(spark, pages_path, schema, files_per_batch), handle, f"{work}/checkpoint")
-    if not path_exists(spark, hits_root):
-        return explode_records(parse_result_pages(spark.createDataFrame([], schema), feeds),
-                               keep=["chain_id", "source", "channel", "query_pos", "page_no"]) \
-            .select(*EXTRACTED_HIT_COLUMNS)
-    return spark.read.parquet(hits_root).drop("batch")
+    Open chains are the stream's keyed state (see :func:`reached_pages`), so a
+    batch parses its own pages and reads only the chains they belong to.
+    """
+    pages = read_stream(spark, pages_path, _schema_of(spark, pages_path), files_per_batch)
+    reached = reached_pages(parse_result_pages(pages, feeds))
+    hits = explode_records(reached, keep=["chain_id", "source", "channel", "query_pos", "page_no"])
+    return append_available(spark, hits.select(*EXTRACTED_HIT_COLUMNS), f"{work}/hits", f"{work}/checkpoint")
 
 
 # -- detail pages to the store -----------------------------------------------------

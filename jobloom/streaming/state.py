@@ -15,7 +15,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from jobloom.sources.store import _fs, versions
+from jobloom.sources.store import _fs, path_exists, versions
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -68,6 +68,17 @@ def run_available(spark: SparkSession, stream: DataFrame, handler, checkpoint: s
     q.awaitTermination()
 
 
+def append_available(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Append what every available input file gives to the table at ``root``, then
+    stop; returns the whole table.  The file sink logs each batch's files once, so
+    a batch that is tried again after a stop neither repeats nor changes rows."""
+    (stream.writeStream.format("parquet").option("path", root).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).parquet(root)
+
+
 # -- state kept per source -----------------------------------------------------------
 #
 # Some state only ever changes for the sources a micro-batch touches.  Such a

@@ -98,3 +98,21 @@ def test_detail_pages_to_store_with_a_snapshot_every_batch(spark, small, workdir
     resolved = resolve_fetch_attempts(parse_detail_pages(pages))
     want = upsert_descriptions(store, described_rows(resolved, F.date_format("fetched_at", "yyyy-MM-dd")))
     assert_same_bag(_rows(got.select(*want.columns)), _rows(want))
+
+
+def test_a_batch_reads_only_its_own_pages(spark, small, workdir):
+    """Pages of earlier batches may be gone; open chains go on from the state."""
+    f = spark.read.parquet(f"{small}/search_feeds.parquet")
+    pages = spark.read.parquet(f"{small}/result_pages.parquet")
+    paths = _split(spark, pages, os.path.join(workdir, "split"))
+    inbox, work = os.path.join(workdir, "inbox"), os.path.join(workdir, "work")
+    _arrive(paths, inbox, 2)
+    streams.stream_result_pages_to_hits(spark, inbox, f, work, 1)
+    for name in os.listdir(inbox):
+        os.unlink(os.path.join(inbox, name))
+    for part in paths[2:]:
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(inbox, f"later-{name}"))
+    got = streams.stream_result_pages_to_hits(spark, inbox, f, work, 1)
+    assert_same_bag(_rows(got), _rows(page_hits(pages, f).select(*EXTRACTED_HIT_COLUMNS)))
