@@ -1,7 +1,9 @@
 """Fields of captured pages, read by the jobs' own parsers from hand-written pages."""
 
+import pyarrow as pa
+
 from jobloom.functions.nodes import page_links, page_nodes, plain_text, value_text
-from jobloom.operators.extract import parse_detail_pages, parse_result_pages
+from jobloom.operators.extract import parse_detail_pages, parse_result_pages, small_batches
 
 BASE = "https://jobs.example.org/find/"
 
@@ -103,3 +105,10 @@ def test_links():
     page = {"html": '<a href="x">A <b>b</b></a><a name=n>no</a><a href="http://[">odd</a>', "base_url": BASE}
     assert page_links(page) == [{"title": "Ab", "url": BASE + "x"}, {"title": "odd", "url": "http://["}]
     assert page_links({"html": None, "base_url": None}) == []
+
+
+def test_pages_are_read_in_small_pieces():
+    batch = pa.RecordBatch.from_pydict({"n": list(range(100)), "html": ["<p>" * 1000] * 99 + ["<p>" * 9000]})
+    pieces = list(small_batches(batch, 10_000))
+    assert [n for piece in pieces for n in piece["n"].to_pylist()] == list(range(100))
+    assert all(piece.nbytes <= 10_000 or piece.num_rows == 1 for piece in pieces)
