@@ -4,8 +4,10 @@ made up for the tests; some hold characters that tokenizers treat in odd ways.""
 import hashlib
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -63,3 +65,16 @@ def test_gallop():
     for _ in range(200):
         short, long = (np.unique(draw.integers(0, 60, draw.integers(0, 40))) for _ in range(2))
         assert (token_alignment.gallop(short, long) == np.searchsorted(long, short)).all()
+
+
+def test_links_are_rated_in_small_pieces():
+    links = np.random.default_rng(0).integers(0, 50, (400, 1000))
+    zeros = pa.array(np.zeros(400, np.int64))
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(400)), "links": pa.array(list(links), pa.list_(pa.int64())), "n_best": zeros, "count_sum": zeros})
+    [counts] = token_alignment._count([batch.select(["links"])])
+    pair, n = (counts.column(c).to_numpy() for c in ("pair", "n"))
+    assert pair.tolist() == list(range(50)) and n.tolist() == np.bincount(links.ravel()).tolist()
+    pieces = list(token_alignment._rate([batch], SimpleNamespace(value=(pair, n, np.ones(50, np.int64)))))
+    assert max(piece.nbytes for piece in pieces) <= 1 << 20
+    rated = pa.Table.from_batches(pieces).to_pydict()
+    assert rated["doc_id"] == list(range(400)) and rated["n_best"] == [1000] * 400 and rated["count_sum"] == n[links].sum(1).tolist()
